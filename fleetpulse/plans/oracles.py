@@ -1,0 +1,31 @@
+"""Reference SQL (DuckDB dialect) for queries whose result can be stated in plain SQL.
+
+The statements are written independently of the Spark plans, directly from the
+query definitions, and are used by the test-suite to cross-check the jobs over
+the same tables registered as views under their table names. Statements that
+build on the priced periods read them from a ``priced_periods`` CTE.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo_rate",
+          "top_sql_by_elapsed", "snapshot_gaps", "history_quality_check",
+          "billing_line_validation", "priced_periods"]
+_ON_PRICED = ["elementary_intervals", "assign_attributes"]
+
+
+def _read(name: str) -> str:
+    return resources.files("fleetpulse.plans").joinpath(f"{name}.sql").read_text()
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to DuckDB SQL over views named after the tables."""
+    out = {name: _read(name) for name in _PLAIN}
+    priced = _read("priced_periods")
+    for name in _ON_PRICED:
+        body = _read(name).split("\n", 1)[1].lstrip()
+        assert body.startswith("WITH ")
+        out[name] = f"WITH priced_periods AS ({priced}\n), " + body[len("WITH "):]
+    return out

@@ -40,3 +40,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         spark.sparkContext.setCheckpointDir(value)
     return value or None
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for ``name`` under the cluster's shared checkpoint folder.
+
+    Jobs that must write intermediate tables (a merged repository, a rewritten
+    history) put them under ``spark.checkpoint.dir``, or, where that is unset,
+    under the session's table warehouse (``spark.sql.warehouse.dir``); never in
+    a machine-local temporary folder.
+    """
+    import uuid
+
+    base = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
+    return f"{base.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex}"
