@@ -65,10 +65,9 @@ def cluster_cpu_trend(spark, root, as_of=AS_OF, days=90, repo_root=None):
     repo = repo_root or shared_dir(spark, "repository")
     h = _h(spark, root)
     history.load_history(spark, h, repo)
-    stored = History.load(spark, repo)
-    central = History(snapshots=stored.snapshots, instances=h.instances,
-                      stat_values=stored.stat_values, system_events=h.system_events,
-                      iostat=h.iostat, sqlstats=h.sqlstats)
+    central = History(snapshots=read_table(spark, repo, "snapshots"), instances=h.instances,
+                      stat_values=read_table(spark, repo, "stat_values"),
+                      system_events=h.system_events, iostat=h.iostat, sqlstats=h.sqlstats)
     series = cpu.cluster_cpu_series(cpu.vcpu_usage(central, as_of, days, uplift=1.0, clean=False))
     return cpu.cluster_cpu_trend(series)
 

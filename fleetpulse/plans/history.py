@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.timefn import boundary_seconds, days_before, ntz, truncate_hour
 from fleetpulse.operators.counters import by_incarnation, kept_snapshots, long_deltas
 from fleetpulse.plans.labels import incarnations
-from fleetpulse.sources.tables import INCARNATION, KEYS, SCHEMAS, SERIES, SNAP_KEY, History
+from fleetpulse.sources.tables import (INCARNATION, KEYS, SCHEMAS, SERIES, SNAP_KEY, History,
+                                       path_exists)
 
 COUNTER_CLASSES = ["time_model", "sysstat", "osstat"]
 GAUGES = ["NUM_CPUS"]
@@ -173,19 +174,12 @@ def merge_export(spark: SparkSession, export: dict[str, DataFrame], repo_root: s
         key = KEYS[name]
         staged = df.select(*SCHEMAS[name].fieldNames()).dropDuplicates(key)
         path = f"{repo_root.rstrip('/')}/{name}"
-        if _exists(spark, path):
+        if path_exists(spark, path):
             stored = spark.read.schema(SCHEMAS[name]).parquet(path).select(*key)
             staged = staged.join(stored, key, "left_anti")
         staged.write.mode("append").partitionBy("dbid").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def load_history(spark: SparkSession, h: History, repo_root: str) -> DataFrame:
     """Merge every database's export (its snapshots and stat_values) into an empty
     repository, then merge them all once more, and return the stored stat_values.

@@ -8,7 +8,6 @@ part files) or as a folder ``<root>/<name>`` (for example partitioned by dbid).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +21,6 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-_COUNTERS8 = [(f"{size}_{op}_{unit}", T.LongType())
-              for unit in ("megabytes", "reqs")
-              for size in ("small", "large")
-              for op in ("read", "write")]
-
 SCHEMAS: dict[str, T.StructType] = {
     "snapshots": _schema(
         ("dbid", T.LongType()), ("instance_number", T.IntegerType()), ("snap_id", T.LongType()),
@@ -103,18 +97,24 @@ SNAP_KEY = ["dbid", "instance_number", "snap_id"]
 INCARNATION = ["dbid", "instance_number", "startup_time"]
 
 
-def table_path(root: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any filesystem Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one warehouse table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
 @dataclass(frozen=True)
