@@ -166,8 +166,9 @@ def merge_export(spark: SparkSession, export: dict[str, DataFrame], repo_root: s
     matter. Tables are stored partitioned by dbid.
     """
     for name, df in export.items():
-        groups = df.groupBy(F.col(export_col) if export_col else F.lit(0))
-        bad = groups.agg(F.count_distinct("dbid").alias("n")).filter(F.col("n") != 1).limit(1)
+        n_dbids = F.count_distinct("dbid").alias("n")
+        per_export = df.groupBy(export_col).agg(n_dbids) if export_col else df.agg(n_dbids)
+        bad = per_export.filter(F.col("n") != 1).limit(1)
         if bad.count():
             raise MixedExportError(f"{name}: an export holds more than one dbid")
     for name, df in export.items():
