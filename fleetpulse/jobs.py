@@ -291,3 +291,19 @@ def flatten_history(spark, root, as_of=AS_OF, out_path=None):
 
 def billing_line_validation(spark, root):
     return billing.billing_line_validation(_b(spark, root))
+
+
+# Streaming
+def vcpu_usage_incremental(spark, root, as_of=AS_OF, days=90, work_dir=None):
+    """Run the incremental vCPU stream over the snapshot and counter files until all
+    available input is processed, then return the result table."""
+    from fleetpulse.session import shared_dir as _shared
+    from fleetpulse.sources.tables import table_path
+    from fleetpulse.streaming.vcpu_incremental import read_result, start_vcpu_incremental
+    work = work_dir or _shared(spark, "vcpu_incremental")
+    query = start_vcpu_incremental(
+        spark, table_path(spark, root, "snapshots"), table_path(spark, root, "stat_values"),
+        read_table(spark, root, "db_instances"), f"{work}/store", f"{work}/result",
+        f"{work}/checkpoint", as_of=as_of, days=days)
+    query.awaitTermination()
+    return read_result(spark, f"{work}/result")
