@@ -27,12 +27,19 @@ from fleetpulse.sources.tables import SCHEMAS, SERIES, History
 INPUTS = ("snapshots", "stat_values")
 
 
+def as_glob(path: str) -> str:
+    """``path`` as a glob matching only itself: a file stream source accepts a glob for a
+    single file or a folder alike, while a plain file path is refused."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _tagged_stream(spark: SparkSession, table: str, path: str,
                    max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(path)
+    df = reader.parquet(as_glob(path))
     payload = {t: (F.struct(*[F.col(c) for c in SCHEMAS[t].fieldNames()]) if t == table
                    else F.lit(None).cast(SCHEMAS[t])) for t in INPUTS}
     return df.select(F.lit(table).alias("_table"), *[payload[t].alias(t) for t in INPUTS])
