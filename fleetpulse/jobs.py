@@ -125,6 +125,32 @@ def redo_rate(spark, root):
     return io.redo_rate(_h(spark, root))
 
 
+def store_redo_results(spark, root, result_path=None, violations_path=None):
+    """Redo rates in the keyed redo result layout; rows breaking a rule are left out
+    (and written with the rule to ``violations_path`` when paths are given)."""
+    from fleetpulse.plans.results import REDO_RESULT, redo_result_rows
+    from fleetpulse.sources.sinks import violations, write_keyed
+    rows = redo_result_rows(io.redo_rate(_h(spark, root)))
+    if result_path and violations_path:
+        return write_keyed(rows, REDO_RESULT, result_path, violations_path)
+    return violations(rows, REDO_RESULT).filter("broken_rule IS NULL").drop("broken_rule")
+
+
+def vcpu_extract(spark, root, out_path, as_of=AS_OF, days=90):
+    """Write vcpu_usage for the whole fleet as a pipe-delimited extract at ``out_path``."""
+    from fleetpulse.sources.sinks import write_delimited
+    write_delimited(vcpu_usage(spark, root, as_of, days), out_path, sep="|")
+
+
+def report_extract(spark, folder, out_path):
+    """Read every ``.html`` report under ``folder`` whole and write one pipe-delimited
+    line per report, key first, replacing earlier output."""
+    from fleetpulse.sources.sinks import write_delimited
+    summary = reports.report_summary(reports.read_reports(spark, folder))
+    cols = ["report_key"] + [c for c in summary.columns if c != "report_key"]
+    write_delimited(summary.select(*cols), out_path, sep="|")
+
+
 def redo_daily(spark, root, as_of=AS_OF, days=90):
     return io.redo_daily(_h(spark, root), as_of, days)
 

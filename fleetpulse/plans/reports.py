@@ -38,9 +38,8 @@ def read_reports(spark: SparkSession, folder: str, suffix: str = ".html",
 
     Each file is read whole, as one value, by the executor that owns it.
     """
-    return (spark.read.option("wholetext", "true")
-            .option("recursiveFileLookup", str(recursive).lower())
-            .text(folder)
+    return (spark.read.option("recursiveFileLookup", str(recursive).lower())
+            .text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("html"))
             .filter(F.col("path").endswith(suffix)))
 
