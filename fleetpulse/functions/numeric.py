@@ -23,24 +23,44 @@ def as_fraction(value: float | int | str | Decimal) -> tuple[int, int]:
     return frac.numerator, frac.denominator
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    """floor(a / b) for non-negative decimal integers a and positive b, exactly."""
-    return ((a - a % b) / b).cast(_WIDE)
+def _exact_round_ratio(n: Column, d: Column, places: int) -> Column:
+    """Half-away rounding of n/d in decimal integer arithmetic (n, d integer-valued)."""
+    scale = 10 ** places
+    abs_n = F.abs(n)
+    abs_d = F.nullif(F.abs(d), F.lit(0).cast(_WIDE))
+    q = F.call_function("div", abs_n * F.lit(2 * scale).cast(_WIDE) + abs_d,
+                        abs_d * F.lit(2).cast(_WIDE))
+    negative = (n < 0) != (d < 0)
+    return F.when(negative, -q).otherwise(q).cast("double") / F.lit(float(scale))
+
 
+# A double quotient carries a relative error of a few 1e-16; when the scaled value's
+# fraction is farther than this (relative to the value) from one half, rounding the
+# double gives the same result as rounding the exact quotient.
+_TIE_MARGIN = 1e-12
 
-def round_ratio(num: Column, den: Column, places: int = 0) -> Column:
-    """round(num / den, places), half away from zero, for integer-valued columns.
 
-    NULL when either input is NULL or ``den`` is 0.
+def round_ratio(num: Column, den: Column, places: int = 0, num_factor: int = 1,
+                den_factor: int = 1) -> Column:
+    """round(num x num_factor / (den x den_factor), places), half away from zero, for
+    integer-valued columns and integer factors.
+
+    NULL when either input is NULL or ``den`` is 0. Most rows are decided in double
+    arithmetic; only quotients within a relative 1e-12 of a rounding boundary take
+    the exact decimal path, so exact ties such as 0.605 still round to 0.61.
     """
-    n = num.cast(_WIDE)
-    d = den.cast(_WIDE)
-    scale = 10 ** places
-    abs_n, abs_d = F.abs(n), F.abs(d)
-    q = _floor_div(abs_n * F.lit(2 * scale).cast(_WIDE) + abs_d, abs_d * F.lit(2).cast(_WIDE))
-    negative = (n < 0) != (d < 0)
-    signed = F.when(negative, -q).otherwise(q)
-    return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
+    n = num.cast(_WIDE) * F.lit(num_factor).cast(_WIDE)
+    d = den.cast(_WIDE) * F.lit(den_factor).cast(_WIDE)
+    scale = float(10 ** places)
+    scaled = (F.try_divide(num.cast("double") * F.lit(float(num_factor)),
+                           den.cast("double") * F.lit(float(den_factor))) * F.lit(scale))
+    mag = F.abs(scaled)
+    frac = mag - F.floor(mag)
+    near_tie = F.abs(frac - F.lit(0.5)) <= F.lit(_TIE_MARGIN) * F.greatest(mag, F.lit(1.0))
+    fast = F.signum(scaled) * F.floor(mag + F.lit(0.5)) / F.lit(scale) + F.lit(0.0)
+    return (F.when(den == 0, F.lit(None).cast("double"))
+             .when(near_tie, _exact_round_ratio(n, d, places) + F.lit(0.0))
+             .otherwise(fast))
 
 
 def round_ratio_long(num: Column, den: Column) -> Column:

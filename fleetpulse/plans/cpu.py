@@ -23,7 +23,6 @@ BG_CPU = "background cpu time"
 DB_TIME = "DB time"
 LABELLED = ["dbid", "instance_number", "host_name", "instance_name", "snap_id",
             "end_interval_time"]
-_DEC = "decimal(38,0)"
 
 
 def _t_us():
@@ -47,8 +46,7 @@ def vcpu_usage(h: History, as_of: str = "2026-03-31 00:00:00", days: float = 90,
     """
     num, den = as_fraction(uplift)
     d = _cpu_pair(h, as_of, days, clean)
-    vcpu = round_ratio((F.col("d0") + F.col("d1")).cast(_DEC) * F.lit(num).cast(_DEC),
-                       _t_us().cast(_DEC) * F.lit(den).cast(_DEC), 2)
+    vcpu = round_ratio(F.col("d0") + F.col("d1"), _t_us(), 2, num, den)
     return with_instance(d.withColumn("vcpu", vcpu), h.instances).select(*LABELLED, "vcpu")
 
 
@@ -56,8 +54,7 @@ def cpu_minutes_per_hour(h: History, as_of: str = "2026-03-31 00:00:00",
                          days: float = 7) -> DataFrame:
     """CPU minutes used per hour of interval (foreground plus background), clean snapshots."""
     d = _cpu_pair(h, as_of, days, clean=True)
-    value = round_ratio((F.col("d0") + F.col("d1")).cast(_DEC) * F.lit(60).cast(_DEC),
-                        _t_us(), 2)
+    value = round_ratio(F.col("d0") + F.col("d1"), _t_us(), 2, 60)
     return (with_instance(d.withColumn("cpu_minutes_per_hour", value), h.instances)
             .select(*LABELLED, "cpu_minutes_per_hour"))
 
@@ -112,7 +109,7 @@ def os_cpu_busy_pct(h: History) -> DataFrame:
     d = snapshot_counter_deltas(h.stat_values, snaps, ["BUSY_TIME", "IDLE_TIME"], "osstat")
     total = F.col("d0") + F.col("d1")
     d = d.filter(F.col("d0").isNotNull() & F.col("d1").isNotNull() & (total > 0))
-    pct = round_ratio(F.col("d0").cast(_DEC) * F.lit(100).cast(_DEC), total, 2)
+    pct = round_ratio(F.col("d0"), total, 2, 100)
     return (with_instance(d.withColumn("busy_pct", pct), h.instances)
             .select(*LABELLED, "busy_pct"))
 
@@ -243,8 +240,7 @@ def vcpu_with_pairs(h: History, as_of: str = "2026-03-31 00:00:00", days: float
     d = (d.withColumn("_p", F.last("c0", ignorenulls=True).over(w))
           .filter(F.col("d0").isNotNull() & F.col("d1").isNotNull()))
     t_us = _t_us()
-    vcpu = round_ratio((F.col("d0") + F.col("d1")).cast(_DEC) * F.lit(num).cast(_DEC),
-                       t_us.cast(_DEC) * F.lit(den).cast(_DEC), 2)
+    vcpu = round_ratio(F.col("d0") + F.col("d1"), t_us, 2, num, den)
     return (with_instance(d, h.instances)
             .select(*LABELLED, vcpu.alias("vcpu"), F.col("_p.s").alias("begin_snap"),
                     t_us.alias("interval_us"),

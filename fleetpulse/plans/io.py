@@ -32,9 +32,9 @@ def _t_us():
     return elapsed_micros("begin_interval_time", "end_interval_time")
 
 
-def _per_second(delta_col, places: int):
-    """delta / t rounded, with t in seconds with fractions (exact arithmetic)."""
-    return round_ratio(delta_col.cast(_DEC) * F.lit(_MICROS).cast(_DEC), _t_us(), places)
+def _per_second(delta_col, places: int, factor: int = 1):
+    """delta x factor / t rounded, with t in seconds with fractions."""
+    return round_ratio(delta_col, _t_us(), places, _MICROS * factor)
 
 
 def io_throughput(h: History, as_of: str = "2026-03-31 00:00:00", days: float = 30) -> DataFrame:
@@ -71,7 +71,7 @@ def _io_by(h: History, category: str, as_of: str, days: float) -> DataFrame:
         unit = c.rsplit("_", 1)[1]
         op = c.rsplit("_", 1)[0]
         if unit == "megabytes":
-            rates.append(_per_second(F.col(f"delta_{c}") * F.lit(1_048_576), 0)
+            rates.append(_per_second(F.col(f"delta_{c}"), 0, 1_048_576)
                          .alias(f"{op}_bytes_per_sec"))
     for c in IO_COUNTERS:
         unit = c.rsplit("_", 1)[1]

@@ -15,7 +15,6 @@ from fleetpulse.functions.numeric import round_ratio
 from fleetpulse.sources.tables import KEYS, SNAP_KEY, History
 
 MONITOR_SQL_ID = "7gq2kzx0m4t9b"
-_DEC = "decimal(38,0)"
 
 
 def _snaps(h: History) -> DataFrame:
@@ -35,22 +34,19 @@ def _stats(h: History, sql_id: str | None = None, instance_number: int | None =
 def _per_exec(total, executions, scale: int = 1, places: int = 2):
     """round(total / scale / g, places) with g = executions or 1 when 0."""
     g = F.when(executions == 0, F.lit(1)).otherwise(executions)
-    return round_ratio(total, g.cast(_DEC) * F.lit(scale).cast(_DEC), places)
+    return round_ratio(total, g, places, 1, scale)
 
 
 def _per_exec_eps(total, executions, places: int = 2):
     """round(total / (executions + 0.0001), places), exactly."""
-    return round_ratio(total.cast(_DEC) * F.lit(10_000).cast(_DEC),
-                       executions.cast(_DEC) * F.lit(10_000).cast(_DEC) + F.lit(1).cast(_DEC),
-                       places)
+    return round_ratio(total, executions.cast("long") * F.lit(10_000) + F.lit(1), places, 10_000)
 
 
 def sql_history(h: History, sql_id: str = MONITOR_SQL_ID, instance_number: int = 1) -> DataFrame:
     """Per snapshot with executions: plan, cost, work done and seconds per execution."""
     s = (_stats(h, sql_id, instance_number).filter(F.col("executions_delta") > 0)
          .dropDuplicates(KEYS["sqlstats"]).join(_snaps(h), SNAP_KEY))
-    secs = round_ratio(F.col("elapsed_time_delta"),
-                       F.col("executions_delta").cast(_DEC) * F.lit(1_000_000).cast(_DEC), 0)
+    secs = round_ratio(F.col("elapsed_time_delta"), F.col("executions_delta"), 0, 1, 1_000_000)
     return s.select("dbid", "instance_number", "snap_id", "plan_hash_value", "optimizer_cost",
                     "begin_interval_time", "end_interval_time", "executions_delta",
                     "disk_reads_delta", "sorts_delta", "rows_processed_delta", "cpu_time_delta",
