@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.intervals import covering_max, elementary_segments
+from fleetpulse.session import materialize
 from fleetpulse.sources.tables import Billing
 
 LOW_DATE = "2000-01-01"
@@ -119,8 +120,13 @@ def elementary_intervals(periods: DataFrame) -> DataFrame:
 
 def assign_attributes(periods: DataFrame) -> DataFrame:
     """Each segment with its exactly-matching periods, else the per-column maximum of the
-    covering periods whose (stay, service, tariff) never matches a segment exactly."""
-    valid = valid_periods(periods)
+    covering periods whose (stay, service, tariff) never matches a segment exactly.
+
+    The valid periods feed four branches (segments, exact matches, barred triples,
+    boundary index), so they are materialised once instead of re-running the
+    pricing joins in each branch.
+    """
+    valid = materialize(valid_periods(periods), "valid_periods")
     segments = elementary_segments(valid, "stay_id")
     exact = (valid.join(segments.withColumnRenamed("seg_from", "from_date")
                                 .withColumnRenamed("seg_to", "to_date"),

@@ -55,4 +55,21 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     base = (spark.conf.get("spark.checkpoint.dir", None)
             or spark.sparkContext.getCheckpointDir()
             or spark.conf.get("spark.sql.warehouse.dir"))
+    if spark.sparkContext.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     return f"{base.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Cut the lineage of ``df`` that several branches of a plan reuse.
+
+    With a checkpoint folder configured this is a reliable (eager) checkpoint,
+    which survives lost executors; otherwise the rows are written as a table in
+    the shared folder and read back. Never a local checkpoint.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = shared_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
