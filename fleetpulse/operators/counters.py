@@ -16,6 +16,13 @@ Two shapes are supported:
   only when the row is absent (a NULL value inside a present row stays a
   NULL value), and the previous present struct is found with
   ``last(..., ignorenulls=True)`` over the rows before the current one.
+
+Hot incarnations are split: rows are grouped into buckets of
+``SNAPS_PER_BUCKET`` consecutive snapshot ids, each bucket is its own window
+partition, and the first rows of a bucket take their predecessor from a
+per-bucket carry (the last present value of the earlier buckets, computed from
+one summary row per bucket). The result is exact and no task ever holds more
+than one bucket of one incarnation, however large the incarnation grows.
 """
 
 from __future__ import annotations
@@ -46,8 +53,58 @@ def kept_snapshots(snapshots: DataFrame, since: Column | None = None,
               .dropDuplicates(SNAP_KEY))
 
 
-def incarnation_window(extra_keys: Sequence[str] = (), order: str = "snap_id"):
-    return Window.partitionBy(*INCARNATION, *extra_keys).orderBy(order)
+SNAPS_PER_BUCKET = 2048
+BUCKET = "_bucket"
+
+
+def with_bucket(df: DataFrame, order: str = "snap_id") -> DataFrame:
+    """Add the bucket of consecutive snapshot ids that splits a long incarnation."""
+    if BUCKET in df.columns:
+        return df
+    return df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(SNAPS_PER_BUCKET)).cast("long"))
+
+
+def previous_present(df: DataFrame, keys: Sequence[str], struct_cols: Sequence[str],
+                     order: str = "snap_id") -> DataFrame:
+    """Add ``p_<c>``: the last non-NULL value of struct column ``c`` before each row,
+    within ``keys`` ordered by ``order``, computed bucket by bucket with a carry."""
+    df = with_bucket(df, order)
+    keys = list(keys)
+    fields = {c: df.schema[c].dataType.fieldNames() for c in struct_cols}
+    summary = []
+    for c in struct_cols:
+        # scalar aggregates only (one per struct field), so Spark plans a hash aggregate
+        last_at = F.when(F.col(c).isNotNull(), F.col(order))
+        summary += [F.max_by(F.col(c)[f], last_at).alias(f"_l{j}_{c}")
+                    for j, f in enumerate(fields[c])]
+        summary.append(F.max(F.when(F.col(c).isNotNull(), F.lit(1))).alias(f"_lh_{c}"))
+    per_bucket = df.groupBy(*keys, BUCKET).agg(*summary)
+    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+
+    def last_struct(c):
+        rebuilt = F.struct(*[F.col(f"_l{j}_{c}").alias(f) for j, f in enumerate(fields[c])])
+        return F.when(F.col(f"_lh_{c}") == 1, rebuilt)
+    carry = per_bucket.select(
+        *keys, BUCKET,
+        *[F.last(last_struct(c), ignorenulls=True).over(wb).alias(f"_carry_{c}")
+          for c in struct_cols])
+    out = df.join(carry, [*keys, BUCKET], "left")
+    w = (Window.partitionBy(*keys, BUCKET).orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    for c in struct_cols:
+        out = out.withColumn(f"p_{c}", F.coalesce(F.last(F.col(c), ignorenulls=True).over(w),
+                                                  F.col(f"_carry_{c}")))
+    return out.drop(*[f"_carry_{c}" for c in struct_cols])
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], fields: Sequence[str],
+                 order: str = "snap_id") -> DataFrame:
+    """Add ``prev_<f>`` for each field: its value on the previous row within ``keys``."""
+    out = df.withColumn("_row", F.struct(*[F.col(f) for f in fields]))
+    out = previous_present(out, keys, ["_row"], order)
+    for f in fields:
+        out = out.withColumn(f"prev_{f}", F.col("p__row")[f])
+    return out.drop("_row", "p__row")
 
 
 def long_deltas(df: DataFrame, value_cols: Sequence[str], extra_keys: Sequence[str] = (),
@@ -58,14 +115,17 @@ def long_deltas(df: DataFrame, value_cols: Sequence[str], extra_keys: Sequence[s
     The first row of a partition gets NULL, as does any row where either value is NULL.
     Negative differences are kept.
     """
-    w = incarnation_window(extra_keys, order)
-    out = df
+    wrapped = df
+    for c in value_cols:
+        wrapped = wrapped.withColumn(f"_s_{c}", F.struct(F.col(c).alias("v")))
+    out = previous_present(wrapped, [*INCARNATION, *extra_keys], [f"_s_{c}" for c in value_cols],
+                           order)
     for c in value_cols:
-        prev = F.lag(c).over(w)
+        prev = F.col(f"p__s_{c}")["v"]
         if keep_previous:
             out = out.withColumn(f"prev_{c}", prev)
-            prev = F.col(f"prev_{c}")
         out = out.withColumn(f"{prefix}{c}", F.col(c) - prev)
+        out = out.drop(f"_s_{c}", f"p__s_{c}")
     return out
 
 
@@ -85,7 +145,8 @@ def pivot_present(facts: DataFrame, names: Iterable[str], name_col: str = "stat_
         is_name = F.col(name_col) == F.lit(name)
         aggs.append(F.max(F.when(is_name, F.col(value_col))).alias(f"_v{i}"))
         aggs.append(F.max(F.when(is_name, F.lit(1))).alias(f"_h{i}"))
-    out = facts.groupBy(*keys, *carry).agg(*aggs)
+    extra = [BUCKET] if BUCKET in facts.columns else []
+    out = facts.groupBy(*keys, *carry, *extra).agg(*aggs)
     for i in range(len(names)):
         out = out.withColumn(f"c{i}", F.when(F.col(f"_h{i}") == 1,
                                              F.struct(F.col(f"_v{i}").alias("v"))))
@@ -100,26 +161,25 @@ def wide_deltas(df: DataFrame, n_counters: int, extra_keys: Sequence[str] = (),
     ``d<i>`` is NULL when the counter is absent from the row, when no earlier row
     of the incarnation has it, or when either value is NULL.
     """
-    w = incarnation_window(extra_keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    out = df
+    cols = [f"c{i}" for i in range(n_counters)]
+    out = previous_present(df, [*INCARNATION, *extra_keys], cols, order)
     for i in range(n_counters):
-        prev = F.last(F.col(f"c{i}"), ignorenulls=True).over(w)
-        out = out.withColumn(f"p{i}", prev)
-        out = out.withColumn(f"d{i}", F.col(f"c{i}.v") - F.col(f"p{i}.v"))
+        out = out.withColumn(f"d{i}", F.col(f"c{i}.v") - F.col(f"p_c{i}.v"))
         if keep_previous:
-            out = out.withColumn(f"pv{i}", F.col(f"p{i}.v"))
-        out = out.drop(f"p{i}")
+            out = out.withColumn(f"pv{i}", F.col(f"p_c{i}.v"))
+        out = out.drop(f"p_c{i}")
     return out
 
 
 def by_incarnation(df: DataFrame) -> DataFrame:
-    """Hash-partition joined counter rows by incarnation.
+    """Hash-partition joined counter rows by incarnation and snapshot bucket.
 
     The per-snapshot pivot (grouped by a superset of these keys) and the
-    per-incarnation window both accept this partitioning, so one exchange
-    serves both instead of one exchange each.
+    per-bucket window both accept this partitioning, so one exchange serves both
+    instead of one exchange each.
     """
-    return df.repartition(*INCARNATION)
+    df = with_bucket(df)
+    return df.repartition(*INCARNATION, BUCKET)
 
 
 def counter_rows(stat_values: DataFrame, names: Sequence[str],

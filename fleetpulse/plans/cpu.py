@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import as_fraction, round_ratio, to_cents
 from fleetpulse.functions.timefn import days_before, elapsed_micros, epoch_micros, hours_since
-from fleetpulse.operators.counters import (by_incarnation, kept_snapshots, pivot_present,
-                                           snapshot_counter_deltas, wide_deltas,
-                                           counter_rows)
+from fleetpulse.operators.counters import (by_incarnation, counter_rows, kept_snapshots,
+                                           pivot_present, previous_present, previous_row,
+                                           snapshot_counter_deltas)
 from fleetpulse.plans.labels import with_instance
 from fleetpulse.sources.tables import INCARNATION, SERIES, SNAP_KEY, History
 
@@ -74,10 +74,8 @@ def db_cpu_adjacent(h: History) -> DataFrame:
     """
     snaps = kept_snapshots(h.snapshots, clean=True)
     rows = _single_counter(h.stat_values, snaps, DB_CPU)
-    w = Window.partitionBy(*INCARNATION).orderBy("snap_id")
-    rows = (rows.withColumn("prev_snap", F.lag("snap_id").over(w))
-                .withColumn("prev_value", F.lag("value").over(w))
-                .filter(F.col("prev_snap") == F.col("snap_id") - 1))
+    rows = (previous_row(rows, INCARNATION, ["snap_id", "value"])
+            .filter(F.col("prev_snap_id") == F.col("snap_id") - 1))
     diff = F.coalesce(F.col("value") - F.col("prev_value"), F.lit(-1))
     rate = round_ratio(diff, _t_us(), 2)
     return (with_instance(rows.withColumn("db_cpu_per_sec", rate), h.instances)
@@ -234,10 +232,10 @@ def vcpu_with_pairs(h: History, as_of: str = "2026-03-31 00:00:00", days: float
     # snapshot, so the previous present DB CPU row tells where the pair starts.
     wide = wide.withColumn("c0", F.when(F.col("c0").isNotNull(), F.struct(
         F.col("c0.v").alias("v"), F.col("snap_id").alias("s"), F.col("c2.v").alias("t"))))
-    w = (Window.partitionBy(*INCARNATION).orderBy("snap_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    d = wide_deltas(wide, 2)
-    d = (d.withColumn("_p", F.last("c0", ignorenulls=True).over(w))
+    d = previous_present(wide, INCARNATION, ["c0", "c1"])
+    d = (d.withColumn("d0", F.col("c0.v") - F.col("p_c0.v"))
+          .withColumn("d1", F.col("c1.v") - F.col("p_c1.v"))
+          .withColumnRenamed("p_c0", "_p")
           .filter(F.col("d0").isNotNull() & F.col("d1").isNotNull()))
     t_us = _t_us()
     vcpu = round_ratio(F.col("d0") + F.col("d1"), t_us, 2, num, den)

@@ -10,7 +10,7 @@ from fleetpulse.functions.numeric import round_ratio, to_cents
 from fleetpulse.functions.timefn import (boundary_seconds, days_before, elapsed_micros,
                                          weekday_name, weekday_number)
 from fleetpulse.operators.counters import (by_incarnation, counter_rows, kept_snapshots,
-                                           long_deltas, pivot_present,
+                                           long_deltas, pivot_present, previous_row,
                                            snapshot_counter_deltas)
 from fleetpulse.plans.labels import with_instance
 from fleetpulse.sources.tables import INCARNATION, SERIES, SNAP_KEY, History
@@ -146,10 +146,8 @@ def _one_counter(h: History, snaps: DataFrame, name: str) -> DataFrame:
 def redo_rate(h: History) -> DataFrame:
     """Redo bytes per second on each pair of consecutive snapshots of one incarnation."""
     rows = _one_counter(h, kept_snapshots(h.snapshots), REDO)
-    w = Window.partitionBy(*INCARNATION).orderBy("snap_id")
-    rows = (rows.withColumn("prev_snap", F.lag("snap_id").over(w))
-                .withColumn("prev_value", F.lag("value").over(w))
-                .filter(F.col("prev_snap") == F.col("snap_id") - 1))
+    rows = (previous_row(rows, INCARNATION, ["snap_id", "value"])
+            .filter(F.col("prev_snap_id") == F.col("snap_id") - 1))
     out = rows.select(
         "*",
         round_ratio(_t_us(), F.lit(_MICROS), 0).cast("int").alias("snap_interval_s"),

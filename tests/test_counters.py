@@ -102,3 +102,14 @@ def test_quantiles_within_rank_error(spark, sf001):
             lo = values.index(got) + 1
             hi = n - values[::-1].index(got)
             assert lo - (0.01 * n + 1) <= target <= hi + (0.01 * n + 1)
+
+
+def test_small_buckets_give_the_same_results(spark, sf001, monkeypatch):
+    from fleetpulse.operators import counters
+    names = ["vcpu_usage", "counter_deltas", "redo_rate", "io_by_function", "db_cpu_adjacent",
+             "store_vcpu_results"]
+    expected = {n: getattr(jobs, n)(spark, sf001).collect() for n in names}
+    monkeypatch.setattr(counters, "SNAPS_PER_BUCKET", 3)
+    for n in names:
+        got = getattr(jobs, n)(spark, sf001).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected[n]), key=str), n
