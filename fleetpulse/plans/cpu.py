@@ -137,25 +137,40 @@ TREND_ORIGIN = "2026-01-01 00:00:00"
 
 def local_linear_trend(df: DataFrame, keys: list[str], half_width_hours: float = 6,
                        origin: str = TREND_ORIGIN, time_col: str = "end_interval_time",
-                       y: str = "vcpu") -> DataFrame:
+                       y: str = "vcpu", bucket_days: float = 7) -> DataFrame:
     """Add ``trend``: the least-squares line of ``y`` on time, fitted to the points within
     ``half_width_hours`` either side (bounds included) and evaluated at the row's time.
 
     If every time in the window is equal, the trend is the window mean of ``y``.
-    The range window is per series and bounded by the width, not by the data size.
+    A long series is split into time buckets of ``bucket_days``; rows within the
+    half-width of a bucket edge are copied into the neighbouring bucket as
+    context only, so every window is complete inside one bucket and no task holds
+    more than a bucket of one series.
     """
     half_us = int(round(half_width_hours * 3_600_000_000))
-    w = (Window.partitionBy(*keys).orderBy(epoch_micros(time_col))
+    span = int(round(bucket_days * 86_400_000_000))
+    if span <= 2 * half_us:
+        raise ValueError("bucket_days must exceed twice the half width")
+    t = epoch_micros(time_col)
+    b = F.floor(t / F.lit(span)).cast("long")
+    copies = F.array(
+        F.struct(b.alias("b"), F.lit(True).alias("own")),
+        F.when(t - b * F.lit(span) <= F.lit(half_us),
+               F.struct((b - 1).alias("b"), F.lit(False).alias("own"))),
+        F.when((b + 1) * F.lit(span) - t <= F.lit(half_us),
+               F.struct((b + 1).alias("b"), F.lit(False).alias("own"))))
+    out = (df.withColumn("_t", t).withColumn("_x", hours_since(time_col, origin))
+             .withColumn("_c", F.explode(F.filter(copies, lambda c: c.isNotNull()))))
+    w = (Window.partitionBy(*keys, F.col("_c.b")).orderBy("_t")
          .rangeBetween(-half_us, half_us))
-    x = hours_since(time_col, origin)
-    out = df.withColumn("_x", x)
     slope = F.regr_slope(F.col(y), F.col("_x")).over(w)
     intercept = F.regr_intercept(F.col(y), F.col("_x")).over(w)
     mean = F.avg(F.col(y)).over(w)
     out = (out.withColumn("_b", slope).withColumn("_a", intercept).withColumn("_m", mean)
+              .filter(F.col("_c.own"))
               .withColumn("trend", F.when(F.col("_b").isNull(), F.col("_m"))
                           .otherwise(F.col("_a") + F.col("_b") * F.col("_x"))))
-    return out.drop("_x", "_b", "_a", "_m")
+    return out.drop("_t", "_x", "_c", "_b", "_a", "_m")
 
 
 def cpu_trend(vcpu: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@ counter deltas and resets, quality classification, retention and merging."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.timefn import boundary_seconds, days_before, ntz, truncate_hour
-from fleetpulse.operators.counters import by_incarnation, kept_snapshots, long_deltas
+from fleetpulse.operators.counters import (by_incarnation, kept_snapshots, long_deltas,
+                                           previous_row)
 from fleetpulse.plans.labels import incarnations
 from fleetpulse.sources.tables import (INCARNATION, KEYS, SCHEMAS, SERIES, SNAP_KEY, History,
                                        path_exists)
@@ -42,15 +43,17 @@ def snapshot_range(h: History, start: str = "2026-03-30 08:00:00",
 
 
 def snapshot_gaps(h: History) -> DataFrame:
-    """Every run of missing snapshot ids between two recorded snapshots of an instance."""
+    """Every run of missing snapshot ids between two recorded snapshots of an instance.
+
+    Each snapshot looks back to its predecessor with the bucketed lookup of
+    :func:`previous_row`, so a long series is never held whole by one task.
+    """
     s = h.snapshots.select(*SNAP_KEY, "end_interval_time").dropDuplicates(SNAP_KEY)
-    w = Window.partitionBy(*SERIES).orderBy("snap_id")
-    s = (s.withColumn("next_snap_id", F.lead("snap_id").over(w))
-          .withColumn("_next_end", F.lead("end_interval_time").over(w))
-          .filter(F.col("next_snap_id") - F.col("snap_id") > 1))
-    return s.select(*SERIES, F.col("snap_id").alias("prev_snap_id"), "next_snap_id",
-                    (F.col("next_snap_id") - F.col("snap_id") - 1).alias("missing"),
-                    boundary_seconds("end_interval_time", "_next_end").alias("gap_s"))
+    s = previous_row(s, SERIES, ["snap_id", "end_interval_time"])
+    s = s.filter(F.col("snap_id") - F.col("prev_snap_id") > 1)
+    return s.select(*SERIES, F.col("prev_snap_id"), F.col("snap_id").alias("next_snap_id"),
+                    (F.col("snap_id") - F.col("prev_snap_id") - 1).alias("missing"),
+                    boundary_seconds("prev_end_interval_time", "end_interval_time").alias("gap_s"))
 
 
 def _counter_delta_rows(h: History) -> DataFrame:

@@ -91,7 +91,8 @@ def obsolete_backups(backup_set: DataFrame, as_of: str, window_days: int = 7,
                  .groupBy("db_name").agg(F.max("completion_time").alias("_window_full")))
     w = Window.partitionBy("db_name").orderBy(F.col("completion_time").desc())
     by_count = (full.select("db_name", "completion_time").distinct()
-                .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == redundancy)
+                .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= redundancy)
+                .filter(F.col("_rn") == redundancy)
                 .select("db_name", F.col("completion_time").alias("_nth_full")))
     j = backup_set.join(by_window, "db_name", "left").join(by_count, "db_name", "left")
     obsolete = ((F.col("completion_time") < F.col("_window_full"))
@@ -141,12 +142,25 @@ def offline_window_violations(runs: DataFrame, start: str = "07:00",
 
 def log_retention_plan(files: DataFrame, keep: int = 20, archive_keep: int = 200) -> DataFrame:
     """Keep the newest ``keep`` logs per database and job type (``archive_keep`` for
-    archive-log jobs); mark the rest for removal."""
-    w = Window.partitionBy("db_name", "job_type").orderBy(F.col("modified").desc(),
-                                                          F.col("path").desc())
+    archive-log jobs); mark the rest for removal.
+
+    Only the newest ``archive_keep`` logs of each group are ranked (Spark limits each
+    group per task before the shuffle); the oldest kept log of each group is the
+    cutoff, and every log is compared with its group's cutoff through a join, so a
+    group with millions of logs is never ranked whole in one task.
+    """
     limit = F.when(F.lower("job_type").contains("arch"), archive_keep).otherwise(keep)
-    return (files.withColumn("rank", F.row_number().over(w))
-                 .withColumn("action", F.when(F.col("rank") <= limit, "keep").otherwise("remove")))
+    order = [F.col("modified").desc(), F.col("path").desc()]
+    w = Window.partitionBy("db_name", "job_type").orderBy(*order)
+    top = (files.withColumn("rank", F.row_number().over(w))
+                .filter(F.col("rank") <= max(keep, archive_keep))
+                .filter(F.col("rank") <= limit))
+    cutoff = (top.groupBy("db_name", "job_type")
+                 .agg(F.min(F.struct("modified", "path")).alias("_cut")))
+    kept = (F.struct("modified", "path") >= F.col("_cut"))
+    return (files.join(cutoff, ["db_name", "job_type"], "left")
+                 .withColumn("action", F.when(kept, "keep").otherwise("remove"))
+                 .drop("_cut"))
 
 
 def file_retention_plan(files: DataFrame, rules: list[tuple[str, int, str]],

@@ -113,3 +113,14 @@ def test_small_buckets_give_the_same_results(spark, sf001, monkeypatch):
     for n in names:
         got = getattr(jobs, n)(spark, sf001).collect()
         assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected[n]), key=str), n
+
+
+def test_trend_buckets_are_exact(spark, sf001):
+    v = jobs.vcpu_usage(spark, sf001)
+    one = {(r.dbid, r.instance_number, r.snap_id): r.trend
+           for r in cpu.local_linear_trend(v, ["dbid", "instance_number"], bucket_days=1000).collect()}
+    small = cpu.local_linear_trend(v, ["dbid", "instance_number"], bucket_days=0.75).collect()
+    assert len(small) == len(one)
+    for r in small:
+        a, b = r.trend, one[(r.dbid, r.instance_number, r.snap_id)]
+        assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
