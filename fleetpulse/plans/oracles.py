@@ -12,7 +12,8 @@ from importlib import resources
 
 _PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo_rate",
           "top_sql_by_elapsed", "snapshot_gaps", "history_quality_check",
-          "billing_line_validation", "priced_periods"]
+          "billing_line_validation", "priced_periods", "cpu_minutes_per_hour",
+          "os_cpu_busy_pct", "io_by_function", "sql_plan_efficiency", "wait_class_breakdown"]
 _ON_PRICED = ["elementary_intervals", "assign_attributes"]
 
 
