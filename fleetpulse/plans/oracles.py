@@ -13,7 +13,10 @@ from importlib import resources
 _PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo_rate",
           "top_sql_by_elapsed", "snapshot_gaps", "history_quality_check",
           "billing_line_validation", "priced_periods", "cpu_minutes_per_hour",
-          "os_cpu_busy_pct", "io_by_function", "sql_plan_efficiency", "wait_class_breakdown"]
+          "os_cpu_busy_pct", "io_by_function", "sql_plan_efficiency", "wait_class_breakdown",
+          "peak_pga", "memory_settings", "memory_parameters", "snapshot_coverage",
+          "snapshot_range", "redo_daily", "counter_deltas", "sql_history", "sql_plan_changes",
+          "wait_event_deltas"]
 _ON_PRICED = ["elementary_intervals", "assign_attributes"]
 
 
