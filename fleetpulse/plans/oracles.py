@@ -16,8 +16,12 @@ _PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo
           "os_cpu_busy_pct", "io_by_function", "sql_plan_efficiency", "wait_class_breakdown",
           "peak_pga", "memory_settings", "memory_parameters", "snapshot_coverage",
           "snapshot_range", "redo_daily", "counter_deltas", "sql_history", "sql_plan_changes",
-          "wait_event_deltas"]
-_ON_PRICED = ["elementary_intervals", "assign_attributes"]
+          "wait_event_deltas", "io_weekly_profile", "write_weekly_profile",
+          "redo_weekly_profile", "sql_io_profile", "os_cpu_counters", "version_inventory"]
+# Statements that read the result of another query, registered as a CTE of that name.
+_BUILT_ON = {"priced_periods": ["elementary_intervals", "assign_attributes"],
+             "vcpu_usage": ["vcpu_daily_peak"],
+             "io_throughput": ["io_series"]}
 
 
 def _read(name: str) -> str:
@@ -27,9 +31,19 @@ def _read(name: str) -> str:
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL over views named after the tables."""
     out = {name: _read(name) for name in _PLAIN}
-    priced = _read("priced_periods")
-    for name in _ON_PRICED:
-        body = _read(name).split("\n", 1)[1].lstrip()
-        assert body.startswith("WITH ")
-        out[name] = f"WITH priced_periods AS ({priced}\n), " + body[len("WITH "):]
+    for base, names in _BUILT_ON.items():
+        inner = _read(base)
+        for name in names:
+            body = _read(name).split("\n", 1)[1].lstrip()
+            assert body.startswith("WITH ")
+            out[name] = f"WITH {base} AS ({inner}\n), " + body[len("WITH "):]
+    out["cluster_cpu_series"] = _unclean_unscaled_cluster()
     return out
+
+
+def _unclean_unscaled_cluster() -> str:
+    """The cluster series is built on vCPU rows with uplift 1.0 and no error filter."""
+    vcpu = (_read("vcpu_usage").replace(" * 11 AS n", " * 1 AS n").replace(" * 10 AS d", " * 1 AS d")
+            .replace(" AND error_count < 1", ""))
+    body = _read("cluster_cpu_series").split("\n", 1)[1].lstrip()
+    return f"WITH vcpu_usage AS ({vcpu}\n), " + body[len("WITH "):]
