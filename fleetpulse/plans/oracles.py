@@ -17,10 +17,12 @@ _PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo
           "peak_pga", "memory_settings", "memory_parameters", "snapshot_coverage",
           "snapshot_range", "redo_daily", "counter_deltas", "sql_history", "sql_plan_changes",
           "wait_event_deltas", "io_weekly_profile", "write_weekly_profile",
-          "redo_weekly_profile", "sql_io_profile", "os_cpu_counters", "version_inventory"]
+          "redo_weekly_profile", "sql_io_profile", "os_cpu_counters", "version_inventory",
+          "peak_logical_reads", "purge_snapshots", "report_keys"]
 # Statements that read the result of another query, registered as a CTE of that name.
 _BUILT_ON = {"priced_periods": ["elementary_intervals", "assign_attributes"],
-             "vcpu_usage": ["vcpu_daily_peak"],
+             "vcpu_usage": ["vcpu_daily_peak", "cpu_trend"],
+             "db_cpu_rate": ["vcpu_summary"],
              "io_throughput": ["io_series"]}
 
 
