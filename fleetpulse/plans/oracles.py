@@ -18,7 +18,7 @@ _PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo
           "snapshot_range", "redo_daily", "counter_deltas", "sql_history", "sql_plan_changes",
           "wait_event_deltas", "io_weekly_profile", "write_weekly_profile",
           "redo_weekly_profile", "sql_io_profile", "os_cpu_counters", "version_inventory",
-          "peak_logical_reads", "purge_snapshots", "report_keys"]
+          "peak_logical_reads", "purge_snapshots", "report_keys", "io_by_filetype"]
 # Statements that read the result of another query, registered as a CTE of that name.
 _BUILT_ON = {"priced_periods": ["elementary_intervals", "assign_attributes"],
              "vcpu_usage": ["vcpu_daily_peak", "cpu_trend"],
@@ -40,6 +40,10 @@ def reference_sql() -> dict[str, str]:
             assert body.startswith("WITH ")
             out[name] = f"WITH {base} AS ({inner}\n), " + body[len("WITH "):]
     out["cluster_cpu_series"] = _unclean_unscaled_cluster()
+    inputs = ", ".join(f"{n} AS ({_read(n)}\n)" for n in
+                       ("vcpu_usage", "io_throughput", "peak_pga", "memory_settings"))
+    body = _read("fleet_capacity_report").split("\n", 1)[1].lstrip()
+    out["fleet_capacity_report"] = f"WITH {inputs}, " + body[len("WITH "):]
     return out
 
 
