@@ -32,7 +32,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.tables import INCARNATION, SNAP_KEY
+from fleetpulse.sources.tables import INCARNATION, SERIES, SNAP_KEY
 
 
 def kept_snapshots(snapshots: DataFrame, since: Column | None = None,
@@ -182,6 +182,27 @@ def by_incarnation(df: DataFrame) -> DataFrame:
     return df.repartition(*INCARNATION, BUCKET)
 
 
+COPARTITION_CONF = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
+def join_kept(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Join fact rows to kept snapshots, laid out for the per-bucket pivot and window.
+
+    When the session lets a join reuse a partitioning on a subset of its keys,
+    both sides are hash-partitioned by (dbid, instance_number, bucket) and joined
+    on the snapshot key plus the bucket (implied by snap_id): that one exchange of
+    the fact rows then serves the join, the pivot and the windows, and a long
+    series is still spread over its buckets. Otherwise the join is planned as
+    usual and the result is repartitioned by incarnation and bucket.
+    """
+    spark = facts.sparkSession
+    if spark.conf.get(COPARTITION_CONF, "true").lower() == "false":
+        f = with_bucket(facts).repartition(*SERIES, BUCKET)
+        s = with_bucket(snapshots).repartition(*SERIES, BUCKET)
+        return f.join(s, [*SNAP_KEY, BUCKET])
+    return by_incarnation(facts.join(snapshots, SNAP_KEY))
+
+
 def counter_rows(stat_values: DataFrame, names: Sequence[str],
                  stat_class: str | None = None) -> DataFrame:
     """The stat_values rows of the named statistics (pushed down to the scan)."""
@@ -199,6 +220,6 @@ def snapshot_counter_deltas(stat_values: DataFrame, snapshots: DataFrame,
     ``snapshots`` must already be reduced to kept snapshots (one row per key),
     so that deltas are taken against the previous *kept* snapshot.
     """
-    facts = by_incarnation(counter_rows(stat_values, names, stat_class).join(snapshots, SNAP_KEY))
+    facts = join_kept(counter_rows(stat_values, names, stat_class), snapshots)
     wide = pivot_present(facts, names)
     return wide_deltas(wide, len(names), keep_previous=keep_previous)

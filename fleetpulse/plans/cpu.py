@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import as_fraction, round_ratio, to_cents
 from fleetpulse.functions.timefn import days_before, elapsed_micros, epoch_micros, hours_since
-from fleetpulse.operators.counters import (by_incarnation, counter_rows, kept_snapshots,
+from fleetpulse.operators.counters import (counter_rows, join_kept, kept_snapshots,
                                            pivot_present, previous_present, previous_row,
                                            snapshot_counter_deltas)
 from fleetpulse.plans.labels import with_instance
@@ -62,7 +62,7 @@ def cpu_minutes_per_hour(h: History, as_of: str = "2026-03-31 00:00:00",
 def _single_counter(stat_values: DataFrame, snaps: DataFrame, name: str,
                     stat_class: str | None = None) -> DataFrame:
     """One row per kept snapshot having the counter: snapshot columns plus ``value``."""
-    facts = by_incarnation(counter_rows(stat_values, [name], stat_class).join(snaps, SNAP_KEY))
+    facts = join_kept(counter_rows(stat_values, [name], stat_class), snaps)
     return pivot_present(facts, [name]).withColumn("value", F.col("c0.v")).drop("c0")
 
 
@@ -240,8 +240,7 @@ def vcpu_with_pairs(h: History, as_of: str = "2026-03-31 00:00:00", days: float
     num, den = as_fraction(uplift)
     since = days_before(as_of, days) if as_of is not None and days is not None else None
     snaps = kept_snapshots(h.snapshots, since=since, clean=clean)
-    facts = by_incarnation(counter_rows(h.stat_values, [DB_CPU, BG_CPU, DB_TIME])
-                           .join(snaps, SNAP_KEY))
+    facts = join_kept(counter_rows(h.stat_values, [DB_CPU, BG_CPU, DB_TIME]), snaps)
     wide = pivot_present(facts, [DB_CPU, BG_CPU, DB_TIME])
     # The DB CPU struct also carries its snapshot id and the DB time value of that
     # snapshot, so the previous present DB CPU row tells where the pair starts.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.timefn import boundary_seconds, days_before, ntz, truncate_hour
-from fleetpulse.operators.counters import (by_incarnation, kept_snapshots, long_deltas,
+from fleetpulse.operators.counters import (join_kept, kept_snapshots, long_deltas,
                                            previous_row)
 from fleetpulse.plans.labels import incarnations
 from fleetpulse.sources.tables import (INCARNATION, KEYS, SCHEMAS, SERIES, SNAP_KEY, History,
@@ -61,7 +61,7 @@ def _counter_delta_rows(h: History) -> DataFrame:
                                      & ~F.col("stat_name").isin(GAUGES))
                 .select(*SNAP_KEY, "stat_id", "stat_name", "value"))
     snaps = kept_snapshots(h.snapshots).select(*SNAP_KEY, "startup_time")
-    rows = by_incarnation(counters.join(snaps, SNAP_KEY)).dropDuplicates(KEYS["stat_values"])
+    rows = join_kept(counters, snaps).dropDuplicates(KEYS["stat_values"] + ["_bucket"])
     return long_deltas(rows, ["value"], extra_keys=["stat_id"], keep_previous=True)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.numeric import round_ratio, to_cents
 from fleetpulse.functions.timefn import (boundary_seconds, days_before, elapsed_micros,
                                          weekday_name, weekday_number)
-from fleetpulse.operators.counters import (by_incarnation, counter_rows, kept_snapshots,
+from fleetpulse.operators.counters import (counter_rows, join_kept, kept_snapshots,
                                            long_deltas, pivot_present, previous_row,
                                            snapshot_counter_deltas)
 from fleetpulse.plans.labels import with_instance
@@ -53,12 +53,12 @@ def io_throughput(h: History, as_of: str = "2026-03-31 00:00:00", days: float =
 
 def _io_by(h: History, category: str, as_of: str, days: float) -> DataFrame:
     snaps = kept_snapshots(h.snapshots, since=days_before(as_of, days))
-    facts = h.iostat.select(*SNAP_KEY, category, *IO_COUNTERS).join(snaps, SNAP_KEY)
+    facts = join_kept(h.iostat.select(*SNAP_KEY, category, *IO_COUNTERS), snaps)
     # Sum each counter over the other category; NULL if any summand is NULL.
     sums = [F.when(F.count(c) == F.count(F.lit(1)), F.sum(c)).alias(c) for c in IO_COUNTERS]
-    per_cat = (by_incarnation(facts)
+    per_cat = (facts
                .groupBy(*SNAP_KEY, "startup_time", "begin_interval_time", "end_interval_time",
-                        category)
+                        category, "_bucket")
                .agg(*sums))
     d = long_deltas(per_cat, IO_COUNTERS, extra_keys=[category])
     deltas = [F.col(f"delta_{c}") for c in IO_COUNTERS]
@@ -139,7 +139,7 @@ def redo_weekly_profile(h: History) -> DataFrame:
 
 
 def _one_counter(h: History, snaps: DataFrame, name: str) -> DataFrame:
-    facts = by_incarnation(counter_rows(h.stat_values, [name]).join(snaps, SNAP_KEY))
+    facts = join_kept(counter_rows(h.stat_values, [name]), snaps)
     return pivot_present(facts, [name]).withColumn("value", F.col("c0.v")).drop("c0")
 
 

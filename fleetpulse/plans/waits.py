@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import round_ratio
 from fleetpulse.functions.timefn import days_before, elapsed_seconds
-from fleetpulse.operators.counters import by_incarnation, kept_snapshots, long_deltas
+from fleetpulse.operators.counters import join_kept, kept_snapshots, long_deltas
 from fleetpulse.sources.tables import KEYS, SNAP_KEY, History
 
 WAIT_COUNTERS = ["total_waits", "time_waited_micro"]
@@ -15,8 +15,7 @@ WAIT_COUNTERS = ["total_waits", "time_waited_micro"]
 
 def _event_rows(h: History, snaps: DataFrame, events: DataFrame) -> DataFrame:
     """Event rows joined to kept snapshots, one row per key, partitioned by incarnation."""
-    joined = events.join(snaps, SNAP_KEY)
-    return by_incarnation(joined).dropDuplicates(KEYS["system_events"])
+    return join_kept(events, snaps).dropDuplicates(KEYS["system_events"] + ["_bucket"])
 
 
 def wait_event_deltas(h: History, event_name: str = "direct path read",

@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # let a join reuse a partitioning on a subset of its keys, so the counter jobs'
+    # one exchange by (dbid, instance_number, bucket) serves join, pivot and windows
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
