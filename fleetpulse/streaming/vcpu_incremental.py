@@ -3,9 +3,10 @@
 Both inputs are file streams, read in file order. One streaming query handles
 them together so a micro-batch sees a consistent step of both:
 
-1. The batch's rows are landed under ``<store>/<table>/batch=<id>``. A batch that
-   is replayed after a failure overwrites its own folder, so landing is
-   idempotent and the checkpoint decides exactly which files a batch covers.
+1. The batch's rows are landed under ``<store>/<table>/batch=<id>``, partitioned
+   by ``(dbid, instance_number)``. A batch that is replayed after a failure
+   overwrites its own folder, so landing is idempotent and the checkpoint decides
+   exactly which files a batch covers.
 2. The instances touched by the batch are recomputed from everything landed so
    far (copies are harmless: the vCPU job counts repeated rows once), and their
    rows replace the old ones in the result table, which is partitioned by
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetpulse.plans import cpu
 from fleetpulse.sources.tables import SCHEMAS, SERIES, History
@@ -46,7 +48,10 @@ def _tagged_stream(spark: SparkSession, table: str, path: str,
 
 
 def _landed(spark: SparkSession, store: str, table: str) -> DataFrame:
-    return (spark.read.schema(SCHEMAS[table]).option("basePath", f"{store}/{table}")
+    # dbid and instance_number are partition columns of the landed folders, so the
+    # semi-join with the touched instances prunes files (dynamic partition pruning)
+    schema = T.StructType(SCHEMAS[table].fields + [T.StructField("batch", T.LongType())])
+    return (spark.read.schema(schema).option("basePath", f"{store}/{table}")
             .parquet(f"{store}/{table}/batch=*").select(*SCHEMAS[table].fieldNames()))
 
 
@@ -56,15 +61,25 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, r
     touched = None
     for table in INPUTS:
         rows = batch.filter(F.col("_table") == table).select(f"{table}.*")
-        rows.write.mode("overwrite").parquet(f"{store}/{table}/batch={batch_id}")
+        (rows.write.mode("overwrite").partitionBy(*SERIES)
+             .parquet(f"{store}/{table}/batch={batch_id}"))
         keys = rows.select(*SERIES).distinct()
         touched = keys if touched is None else touched.unionByName(keys)
-    touched = touched.distinct()
-    if touched.isEmpty():
+    # The touched instances are a key list bounded by the fleet's instance count (not
+    # by data volume); filtering the partition columns with it prunes landed files.
+    keys = touched.distinct().collect()
+    if not keys:
         batch.unpersist()
         return
-    snaps = _landed(spark, store, "snapshots").join(touched, SERIES, "left_semi")
-    stats = _landed(spark, store, "stat_values").join(touched, SERIES, "left_semi")
+    touched = spark.createDataFrame(keys, touched.schema)
+    dbids = sorted({k.dbid for k in keys})
+    insts = sorted({k.instance_number for k in keys})
+
+    def landed(table):
+        rows = _landed(spark, store, table).filter(
+            F.col("dbid").isin(dbids) & F.col("instance_number").isin(insts))
+        return rows.join(F.broadcast(touched), SERIES, "left_semi")
+    snaps, stats = landed("snapshots"), landed("stat_values")
     empty = spark.createDataFrame([], SCHEMAS["system_events"])
     h = History(snapshots=snaps, instances=instances, stat_values=stats,
                 system_events=empty, iostat=spark.createDataFrame([], SCHEMAS["iostat_detail"]),
