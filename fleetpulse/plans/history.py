@@ -101,9 +101,24 @@ def classify_counter_rows(h: History) -> DataFrame:
 
 
 def history_quality_check(h: History) -> DataFrame:
-    """Counts of each issue class per database."""
-    return (classify_counter_rows(h).groupBy("dbid", "issue")
-            .agg(F.count("*").alias("rows")))
+    """Counts of each issue class per database.
+
+    Counted from the distinct rows and their number of copies, so a row stored
+    many times is never expanded back into one task.
+    """
+    cols = SCHEMAS["stat_values"].fieldNames()
+    counted = h.stat_values.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    snaps = h.snapshots.groupBy(*SNAP_KEY).agg(F.max(F.col("error_count") > 0).alias("_bad"))
+    j = counted.join(snaps, SNAP_KEY, "left")
+    first_issue = (F.when(F.col("_bad").isNull(), "orphan")
+                   .when(F.col("value").isNull(), "null_value")
+                   .when(F.col("_bad"), "bad_snapshot")
+                   .otherwise("ok"))
+    firsts = j.select("dbid", first_issue.alias("issue"), F.lit(1).cast("long").alias("_n"))
+    copies = j.filter(F.col("_copies") > 1).select(
+        "dbid", F.lit("duplicate").alias("issue"), (F.col("_copies") - 1).alias("_n"))
+    return (firsts.unionByName(copies).groupBy("dbid", "issue")
+                  .agg(F.sum("_n").alias("rows")))
 
 
 def write_quality_split(classified: DataFrame, quarantine_path: str, clean_path: str) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import round_ratio
+from fleetpulse.operators.ranking import bucketed_row_number
 
 MIB = 1_048_576
 GIB = 1_073_741_824
@@ -308,10 +309,11 @@ def nfs_summary(samples: DataFrame) -> DataFrame:
 
 def nfs_total_throughput(samples: DataFrame) -> DataFrame:
     """Pair the n-th read and write samples of each source (by sample order), add their
-    op/s x kB/op, and summarise the totals per source."""
+    op/s x kB/op, and summarise the totals per source. Positions are computed per
+    bucket of sample numbers, so a source with most of the samples is still spread."""
     from fleetpulse.plans.cpu import five_number_summary
-    w = Window.partitionBy("source", "type").orderBy("seq")
-    n = samples.withColumn("n", F.row_number().over(w))
+    n = bucketed_row_number(samples, ["source", "type"], "seq",
+                            F.floor(F.col("seq") / F.lit(4096)).cast("long"))
     rd = n.filter(F.col("type") == "read").select("source", "n", (F.col("op_s") * F.col("kB_op"))
                                                   .alias("r"))
     wr = n.filter(F.col("type") == "write").select("source", "n", (F.col("op_s") * F.col("kB_op"))

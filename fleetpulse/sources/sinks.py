@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,17 +56,26 @@ class KeyedContract:
 def violations(df: DataFrame, contract: KeyedContract) -> DataFrame:
     """``df`` with a ``broken_rule`` column (NULL when the row breaks no rule).
 
-    A key that appears more than once marks every row carrying it. The key count
-    is a window over the key itself, so each group is only as large as its copies.
+    A key that appears more than once marks every row carrying it. Key counts come
+    from an aggregate (combined map-side) joined back, so a key repeated across a
+    large share of the rows is never gathered into one task; NULL-safe key
+    equality keeps rows with NULL key parts.
     """
     rules = []
     for c, n in contract.max_length.items():
         rules.append(F.when(F.length(F.col(c)) > n, F.lit(f"length:{c}")))
     for c in contract.not_null:
         rules.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
-    w = Window.partitionBy(*contract.key)
-    rules.append(F.when(F.count(F.lit(1)).over(w) > 1, F.lit("duplicate_key")))
-    return df.withColumn("broken_rule", F.coalesce(*rules))
+    counts = (df.groupBy(*contract.key).agg(F.count(F.lit(1)).alias("_key_rows"))
+                .select(*[F.col(k).alias(f"_k_{k}") for k in contract.key], "_key_rows"))
+    cond = None
+    for k in contract.key:
+        eq = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = eq if cond is None else cond & eq
+    joined = df.join(counts, cond, "left")
+    rules.append(F.when(F.col("_key_rows") > 1, F.lit("duplicate_key")))
+    return (joined.withColumn("broken_rule", F.coalesce(*rules))
+                  .drop("_key_rows", *[f"_k_{k}" for k in contract.key]))
 
 
 def write_keyed(df: DataFrame, contract: KeyedContract, result_path: str,

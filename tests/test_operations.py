@@ -60,3 +60,24 @@ def test_registry(spark):
                                   "host string, line string")
     got = ops.read_registry(lines).collect()
     assert [(r.sid, r.autostart, r.release) for r in got] == [("db1", True, "19.0.0")]
+
+
+def test_bucketed_row_number_matches_plain(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators.ranking import bucketed_row_number
+    df = spark.range(0, 500).select((F.col("id") % 3).alias("k"), (F.col("id") * 7 % 1000).alias("seq"))
+    plain = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("seq")))
+    got = bucketed_row_number(df, ["k"], "seq", F.floor(F.col("seq") / 37).cast("long"))
+    assert sorted(map(tuple, got.select("k", "seq", "n").collect())) == \
+        sorted(map(tuple, plain.select("k", "seq", "n").collect()))
+
+
+def test_nfs_pairing(spark):
+    # made-up file-system samples: two reads and one write for one source
+    s = spark.createDataFrame([("h", 1, "read", 10.0, 2.0), ("h", 2, "read", 20.0, 1.0),
+                               ("h", 5, "write", 4.0, 5.0)],
+                              "source string, seq long, type string, op_s double, kB_op double")
+    r = ops.nfs_total_throughput(s).collect()[0]
+    assert (r["min"], r["max"], r.n_missing) == (40.0, 40.0, 0)
