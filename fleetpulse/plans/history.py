@@ -16,6 +16,7 @@ from fleetpulse.sources.tables import (INCARNATION, KEYS, SCHEMAS, SERIES, SNAP_
 COUNTER_CLASSES = ["time_model", "sysstat", "osstat"]
 GAUGES = ["NUM_CPUS"]
 FACT_TABLES = ["snapshots", "stat_values", "system_events", "iostat_detail", "sqlstats"]
+COPY_CHUNK = 10_000
 
 
 def snapshot_coverage(h: History) -> DataFrame:
@@ -95,9 +96,18 @@ def classify_counter_rows(h: History) -> DataFrame:
                    .when(F.col("value").isNull(), "null_value")
                    .when(F.col("_bad"), "bad_snapshot")
                    .otherwise("ok"))
-    expanded = j.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    # Copies are re-expanded in two steps: first into chunks of COPY_CHUNK, which are
+    # redistributed, then each chunk into its copies, so a row stored very many
+    # times is expanded by many tasks.
+    chunk_ids = F.sequence(F.lit(0), ((F.col("_copies") - 1) / F.lit(COPY_CHUNK)).cast("long"))
+    chunks = (j.withColumn("issue1", first_issue)
+               .withColumn("_chunk", F.explode(chunk_ids))
+               .repartition(F.xxhash64(*cols, "_chunk")))
+    lo = F.col("_chunk") * F.lit(COPY_CHUNK) + 1
+    hi = F.least(F.col("_copies"), (F.col("_chunk") + 1) * F.lit(COPY_CHUNK))
+    expanded = chunks.withColumn("_copy", F.explode(F.sequence(lo, hi)))
     return expanded.select(*cols, F.when(F.col("_copy") > 1, "duplicate")
-                           .otherwise(first_issue).alias("issue"))
+                           .otherwise(F.col("issue1")).alias("issue"))
 
 
 def history_quality_check(h: History) -> DataFrame:

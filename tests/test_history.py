@@ -45,3 +45,13 @@ def test_purge_rewrite_matches_counts(spark, sf001, tmp_path):
     for name in ("snapshots", "stat_values", "sqlstats"):
         assert read_table(spark, out, name).count() == counts[name].rows_after
     assert counts["stat_values"].rows_removed > 0
+
+
+def test_classified_rows_keep_every_copy(spark, sf001, monkeypatch):
+    monkeypatch.setattr(history, "COPY_CHUNK", 1)
+    h = History.load(spark, sf001)
+    rows = history.classify_counter_rows(h)
+    assert rows.count() == h.stat_values.count()
+    counts = {(r.dbid, r.issue): r["count"] for r in rows.groupBy("dbid", "issue").count().collect()}
+    direct = {(r.dbid, r.issue): r.rows for r in history.history_quality_check(h).collect()}
+    assert counts == direct
