@@ -228,6 +228,10 @@ def snapshot_gaps(spark, root):
     return history.snapshot_gaps(_h(spark, root))
 
 
+def restart_timeline(spark, root):
+    return history.restart_timeline(_h(spark, root))
+
+
 def counter_deltas(spark, root):
     return history.counter_deltas(_h(spark, root))
 

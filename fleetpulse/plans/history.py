@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.timefn import boundary_seconds, days_before, ntz, truncate_hour
+from fleetpulse.functions.timefn import (boundary_seconds, days_before, epoch_seconds_floor, ntz,
+                                         truncate_hour)
 from fleetpulse.operators.counters import (join_kept, kept_snapshots, long_deltas,
                                            previous_row)
 from fleetpulse.plans.labels import incarnations
@@ -57,6 +58,26 @@ def snapshot_gaps(h: History) -> DataFrame:
                     boundary_seconds("prev_end_interval_time", "end_interval_time").alias("gap_s"))
 
 
+def restart_timeline(h: History) -> DataFrame:
+    """Per instance restart: the previous incarnation's start and last snapshot end,
+    the new start, the downtime in whole seconds, and whether the host or the
+    software version changed. Incarnations are ordered by start with the bucketed
+    predecessor lookup, so no task holds a whole series."""
+    inc = incarnations(h.instances)
+    last = h.snapshots.groupBy(*INCARNATION).agg(F.max("end_interval_time").alias("last_end"))
+    rows = (inc.join(last, INCARNATION, "left")
+               .withColumn("_start_s", epoch_seconds_floor("startup_time")))
+    rows = previous_row(rows, SERIES, ["startup_time", "last_end", "host_name", "version"],
+                        order="_start_s")
+    return (rows.filter(F.col("prev_startup_time").isNotNull())
+                .select(*SERIES, "instance_name", "host_name",
+                        F.col("prev_startup_time"), F.col("prev_last_end").alias("prev_last_snapshot_end"),
+                        "startup_time",
+                        boundary_seconds("prev_last_end", "startup_time").alias("downtime_s"),
+                        (F.col("host_name") != F.col("prev_host_name")).alias("host_changed"),
+                        (F.col("version") != F.col("prev_version")).alias("version_changed")))
+
+
 def _counter_delta_rows(h: History) -> DataFrame:
     counters = (h.stat_values.filter(F.col("stat_class").isin(COUNTER_CLASSES)
                                      & ~F.col("stat_name").isin(GAUGES))

@@ -55,3 +55,23 @@ def test_classified_rows_keep_every_copy(spark, sf001, monkeypatch):
     counts = {(r.dbid, r.issue): r["count"] for r in rows.groupBy("dbid", "issue").count().collect()}
     direct = {(r.dbid, r.issue): r.rows for r in history.history_quality_check(h).collect()}
     assert counts == direct
+
+
+def test_restart_timeline(spark):
+    from datetime import datetime
+
+    from .builders import history as build, hourly_snapshots
+    snaps = hourly_snapshots([(1, "A", 0), (2, "A", 0), (5, "B", 0), (6, "B", 0)])
+    starts = sorted({s["startup_time"] for s in snaps})
+    inst = [dict(dbid=1, instance_number=1, startup_time=starts[0], instance_name="i1",
+                 host_name="hostA.example.invalid", db_name="DB1", version="19.0"),
+            dict(dbid=1, instance_number=1, startup_time=starts[1], instance_name="i1",
+                 host_name="hostB.example.invalid", db_name="DB1", version="19.0")]
+    h = build(spark, snaps, [], instances=inst + inst[:1])
+    rows = history.restart_timeline(h).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.startup_time == starts[1] and r.prev_startup_time == starts[0]
+    assert r.prev_last_snapshot_end == datetime(2026, 3, 20, 2, 0)
+    assert r.downtime_s == int((starts[1] - datetime(2026, 3, 20, 2, 0)).total_seconds())
+    assert r.host_changed and not r.version_changed
