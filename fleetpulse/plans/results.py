@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.numeric import round_ratio
 from fleetpulse.functions.timefn import format_minute
 from fleetpulse.plans import cpu
-from fleetpulse.sources.sinks import (KeyedContract, plain_decimal, tagged_line, violations,
+from fleetpulse.sources.sinks import (KeyedLayout, plain_decimal, tagged_line, violations,
                                       write_keyed)
 from fleetpulse.sources.tables import History
 
 # Result table of vCPU rates: strings hold at most 25 characters, every column
 # but the doubles is required, and a host, instance and snapshot pair is unique.
-VCPU_RESULT = KeyedContract(
+VCPU_RESULT = KeyedLayout(
     key=["hostname", "instance", "begin_snap", "end_snap"],
     not_null=["hostname", "instance", "begin_snap", "end_snap", "snap_interval_ms", "snap_date"],
     max_length={"hostname": 25, "instance": 25, "snap_date": 25})
 
 # Result table of redo rates, keyed by host, instance and ending snapshot.
-REDO_RESULT = KeyedContract(
+REDO_RESULT = KeyedLayout(
     key=["hostname", "instance", "end_snap"],
     not_null=["hostname", "instance", "dbid", "end_snap", "snap_date", "snap_interval_s"],
     max_length={"hostname": 25, "instance": 25, "snap_date": 14})

@@ -45,7 +45,7 @@ def write_lines(lines: DataFrame, path: str, header: str | None = None) -> None:
 
 
 @dataclass
-class KeyedContract:
+class KeyedLayout:
     """Storage rules of a declared result table."""
 
     key: list[str]
@@ -53,7 +53,7 @@ class KeyedContract:
     max_length: dict[str, int] = field(default_factory=dict)
 
 
-def violations(df: DataFrame, contract: KeyedContract) -> DataFrame:
+def violations(df: DataFrame, layout: KeyedLayout) -> DataFrame:
     """``df`` with a ``broken_rule`` column (NULL when the row breaks no rule).
 
     A key that appears more than once marks every row carrying it. Key counts come
@@ -62,27 +62,27 @@ def violations(df: DataFrame, contract: KeyedContract) -> DataFrame:
     equality keeps rows with NULL key parts.
     """
     rules = []
-    for c, n in contract.max_length.items():
+    for c, n in layout.max_length.items():
         rules.append(F.when(F.length(F.col(c)) > n, F.lit(f"length:{c}")))
-    for c in contract.not_null:
+    for c in layout.not_null:
         rules.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
-    counts = (df.groupBy(*contract.key).agg(F.count(F.lit(1)).alias("_key_rows"))
-                .select(*[F.col(k).alias(f"_k_{k}") for k in contract.key], "_key_rows"))
+    counts = (df.groupBy(*layout.key).agg(F.count(F.lit(1)).alias("_key_rows"))
+                .select(*[F.col(k).alias(f"_k_{k}") for k in layout.key], "_key_rows"))
     cond = None
-    for k in contract.key:
+    for k in layout.key:
         eq = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
         cond = eq if cond is None else cond & eq
     joined = df.join(counts, cond, "left")
     rules.append(F.when(F.col("_key_rows") > 1, F.lit("duplicate_key")))
     return (joined.withColumn("broken_rule", F.coalesce(*rules))
-                  .drop("_key_rows", *[f"_k_{k}" for k in contract.key]))
+                  .drop("_key_rows", *[f"_k_{k}" for k in layout.key]))
 
 
-def write_keyed(df: DataFrame, contract: KeyedContract, result_path: str,
+def write_keyed(df: DataFrame, layout: KeyedLayout, result_path: str,
                 violations_path: str) -> DataFrame:
     """Write rows that break no rule to ``result_path`` and the others, with the broken
     rule, to ``violations_path``. Returns the accepted rows (lazily, from the result)."""
-    checked = violations(df, contract).persist()
+    checked = violations(df, layout).persist()
     checked.filter(F.col("broken_rule").isNotNull()).write.mode("overwrite").parquet(violations_path)
     checked.filter(F.col("broken_rule").isNull()).drop("broken_rule") \
         .write.mode("overwrite").parquet(result_path)
