@@ -37,3 +37,24 @@ def test_keyed_results(spark, sf001, tmp_path):
         .filter("count > 1").count() == 0
     redo = jobs.store_redo_results(spark, sf001)
     assert redo.filter("hostname IS NULL OR length(hostname) > 25").count() == 0
+
+
+def test_fleet_reader_labels_origin(spark, sf001, odd):
+    from fleetpulse.sources.files import read_fleet
+    df = read_fleet(spark, {"main": sf001, "other": odd}, "snapshots")
+    counts = {r.origin: r["count"] for r in df.groupBy("origin").count().collect()}
+    assert counts["main"] == spark.read.parquet(f"{sf001}/snapshots.parquet").count()
+    assert counts["other"] == spark.read.parquet(f"{odd}/snapshots.parquet").count()
+    assert "CartesianProduct" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_metrics_csv_round_trip(spark, tmp_path):
+    from fleetpulse.sources.files import read_metrics_csv
+    # made-up file-system samples with a missing value written as NA
+    path = tmp_path / "nfs.csv"
+    path.write_text("source,seq,type,op_s,kB_s,kB_op,avg_exe_ms\n"
+                    "h1,1,read,10.5,200.0,19.0,NA\nh1,2,write,3.0,NA,1.5,0.7\n")
+    df = read_metrics_csv(spark, str(path), "source string, seq long, type string, op_s double, "
+                                            "kB_s double, kB_op double, avg_exe_ms double")
+    rows = df.orderBy("seq").collect()
+    assert rows[0].avg_exe_ms is None and rows[1].kB_s is None and rows[0].op_s == 10.5
