@@ -27,3 +27,25 @@ def bucketed_row_number(df: DataFrame, keys: Sequence[str], order: str, bucket:
     return (b.join(offsets, [*keys, "_nb"])
              .withColumn(name, F.row_number().over(w) + F.col("_off"))
              .drop("_nb", "_off"))
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, bucket: Column,
+                name: str = "running_max") -> DataFrame:
+    """Add ``name``: the maximum of ``value`` over the rows of ``keys`` up to and including
+    the current one in ``order`` (ties in ``order`` share a frame, as a RANGE frame does).
+
+    Computed per bucket (``bucket`` non-decreasing in ``order``) and combined with the
+    maximum of the earlier buckets, so a large group is never scanned by one task.
+    """
+    keys = list(keys)
+    b = df.withColumn("_mb", bucket)
+    per_bucket = b.groupBy(*keys, "_mb").agg(F.max(value).alias("_bmax"))
+    wb = Window.partitionBy(*keys).orderBy("_mb").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, "_mb", F.max("_bmax").over(wb).alias("_carry"))
+    w = (Window.partitionBy(*keys, "_mb").orderBy(order)
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = F.max(value).over(w)
+    return (b.join(carry, [*keys, "_mb"])
+             .withColumn(name, F.when(F.col("_carry").isNull(), inside)
+                         .otherwise(F.greatest(inside, F.col("_carry"))))
+             .drop("_mb", "_carry"))

@@ -81,3 +81,17 @@ def test_nfs_pairing(spark):
                               "source string, seq long, type string, op_s double, kB_op double")
     r = ops.nfs_total_throughput(s).collect()[0]
     assert (r["min"], r["max"], r.n_missing) == (40.0, 40.0, 0)
+
+
+def test_running_max_matches_plain(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators.ranking import running_max
+    df = spark.range(0, 400).select((F.col("id") % 4).alias("k"), (F.col("id") * 13 % 97).alias("t"),
+                                    ((F.col("id") * 7919) % 1000).alias("v"))
+    w = Window.partitionBy("k").orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = df.withColumn("running_max", F.max("v").over(w))
+    got = running_max(df, ["k"], "t", "v", F.floor(F.col("t") / 10).cast("long"))
+    assert sorted(map(tuple, got.select("k", "t", "v", "running_max").collect())) == \
+        sorted(map(tuple, plain.select("k", "t", "v", "running_max").collect()))
