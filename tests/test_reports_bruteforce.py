@@ -139,3 +139,26 @@ def test_summary_matches_plain_parser(spark, data_dir, which):
         row = got[path]
         for col in reports.SUMMARY_COLUMNS[1:] + ["missing_sections"]:
             assert row[col] == want.get(col), (path, col, row[col], want.get(col))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_cells_and_sections_match_plain_parser(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    table = [r for r in pq.read_table(f"{root}/workload_reports.parquet").to_pylist()
+             if r["path"].endswith(".html")]
+    want_cells, want_sections = set(), set()
+    for r in table:
+        tables = [(n, t, rows, _label(t, rows)) for n, t, rows in _tables(r["html"])]
+        for n, _, rows, _ in tables:
+            for i, cells in enumerate(rows):
+                want_cells.add((r["path"], n, i + 1, tuple(cells)))
+        ends = [n for n, _, _, lab in tables if lab == "end"]
+        acts = [n for n, _, _, lab in tables if lab == "activity"]
+        for n, _, _, lab in tables:
+            if lab and lab != "end" and (not ends or n < ends[0]) and (not acts or n <= acts[0]):
+                want_sections.add((r["path"], n, lab))
+    rep = read_table(spark, root, "workload_reports")
+    got_cells = {(c.path, c.table_no, c.row_no, tuple(c.cells)) for c in reports.report_cells(rep).collect()}
+    got_sections = {(s.path, s.table_no, s.section) for s in reports.classify_sections(rep).collect()}
+    assert got_cells == want_cells
+    assert got_sections == want_sections
