@@ -3,7 +3,8 @@
 The statements are written independently of the Spark plans, directly from the
 query definitions, and are used by the test-suite to cross-check the jobs over
 the same tables registered as views under their table names. Statements that
-build on the priced periods read them from a ``priced_periods`` CTE.
+build on another query's result (priced periods, vCPU rows, ...) read it from a
+CTE named after that query.
 """
 
 from __future__ import annotations
@@ -19,31 +20,35 @@ _PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo
           "wait_event_deltas", "io_weekly_profile", "write_weekly_profile",
           "redo_weekly_profile", "sql_io_profile", "os_cpu_counters", "version_inventory",
           "peak_logical_reads", "purge_snapshots", "report_keys", "io_by_filetype"]
-# Statements that read the result of another query, registered as a CTE of that name.
-_BUILT_ON = {"priced_periods": ["elementary_intervals", "assign_attributes"],
-             "vcpu_usage": ["vcpu_daily_peak", "cpu_trend"],
-             "db_cpu_rate": ["vcpu_summary"],
-             "io_throughput": ["io_series"]}
+# Statements that read the results of other queries, in the order they are defined as CTEs.
+_BUILT_ON = {"elementary_intervals": ["priced_periods"],
+             "assign_attributes": ["priced_periods"],
+             "flatten_history": ["priced_periods", "assign_attributes"],
+             "vcpu_daily_peak": ["vcpu_usage"],
+             "cpu_trend": ["vcpu_usage"],
+             "vcpu_summary": ["db_cpu_rate"],
+             "io_series": ["io_throughput"],
+             "fleet_capacity_report": ["vcpu_usage", "io_throughput", "peak_pga",
+                                       "memory_settings"]}
 
 
 def _read(name: str) -> str:
     return resources.files("fleetpulse.plans").joinpath(f"{name}.sql").read_text()
 
 
+def _compose(name: str, inputs: list[str]) -> str:
+    body = _read(name).split("\n", 1)[1].lstrip()
+    assert body.startswith("WITH ")
+    ctes = ", ".join(f"{n} AS ({_read(n)}\n)" for n in inputs)
+    return f"WITH {ctes}, " + body[len("WITH "):]
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL over views named after the tables."""
     out = {name: _read(name) for name in _PLAIN}
-    for base, names in _BUILT_ON.items():
-        inner = _read(base)
-        for name in names:
-            body = _read(name).split("\n", 1)[1].lstrip()
-            assert body.startswith("WITH ")
-            out[name] = f"WITH {base} AS ({inner}\n), " + body[len("WITH "):]
+    for name, inputs in _BUILT_ON.items():
+        out[name] = _compose(name, inputs)
     out["cluster_cpu_series"] = _unclean_unscaled_cluster()
-    inputs = ", ".join(f"{n} AS ({_read(n)}\n)" for n in
-                       ("vcpu_usage", "io_throughput", "peak_pga", "memory_settings"))
-    body = _read("fleet_capacity_report").split("\n", 1)[1].lstrip()
-    out["fleet_capacity_report"] = f"WITH {inputs}, " + body[len("WITH "):]
     return out
 
 
