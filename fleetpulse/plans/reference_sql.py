@@ -19,7 +19,8 @@ _PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo
           "snapshot_range", "redo_daily", "counter_deltas", "sql_history", "sql_plan_changes",
           "wait_event_deltas", "io_weekly_profile", "write_weekly_profile",
           "redo_weekly_profile", "sql_io_profile", "os_cpu_counters", "version_inventory",
-          "peak_logical_reads", "purge_snapshots", "report_keys", "io_by_filetype"]
+          "peak_logical_reads", "purge_snapshots", "report_keys", "io_by_filetype",
+          "load_history"]
 # Statements that read the results of other queries, in the order they are defined as CTEs.
 _BUILT_ON = {"elementary_intervals": ["priced_periods"],
              "assign_attributes": ["priced_periods"],
@@ -49,6 +50,9 @@ def reference_sql() -> dict[str, str]:
     for name, inputs in _BUILT_ON.items():
         out[name] = _compose(name, inputs)
     out["cluster_cpu_series"] = _unclean_unscaled_cluster()
+    trend = _read("cluster_cpu_trend").split("\n", 1)[1].lstrip()
+    out["cluster_cpu_trend"] = (f"WITH cluster_cpu_series AS ({out['cluster_cpu_series']}\n), "
+                                + trend[len("WITH "):])
     return out
 
 
