@@ -115,18 +115,17 @@ def long_deltas(df: DataFrame, value_cols: Sequence[str], extra_keys: Sequence[s
     The first row of a partition gets NULL, as does any row where either value is NULL.
     Negative differences are kept.
     """
-    wrapped = df
-    for c in value_cols:
-        wrapped = wrapped.withColumn(f"_s_{c}", F.struct(F.col(c).alias("v")))
-    out = previous_present(wrapped, [*INCARNATION, *extra_keys], [f"_s_{c}" for c in value_cols],
-                           order)
-    for c in value_cols:
-        prev = F.col(f"p__s_{c}")["v"]
+    # One struct holds every value of the row and is never NULL, so the previous
+    # present struct is simply the previous row.
+    wrapped = df.withColumn("_vals", F.struct(*[F.col(c).alias(f"v{i}")
+                                                for i, c in enumerate(value_cols)]))
+    out = previous_present(wrapped, [*INCARNATION, *extra_keys], ["_vals"], order)
+    for i, c in enumerate(value_cols):
+        prev = F.col("p__vals")[f"v{i}"]
         if keep_previous:
             out = out.withColumn(f"prev_{c}", prev)
         out = out.withColumn(f"{prefix}{c}", F.col(c) - prev)
-        out = out.drop(f"_s_{c}", f"p__s_{c}")
-    return out
+    return out.drop("_vals", "p__vals")
 
 
 def pivot_present(facts: DataFrame, names: Iterable[str], name_col: str = "stat_name",
