@@ -26,8 +26,8 @@ def _reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 # CPU
-def vcpu_usage(spark, root, as_of=AS_OF, days=90, uplift=1.1, clean=True):
-    return cpu.vcpu_usage(_h(spark, root), as_of, days, uplift, clean)
+def vcpu_usage(spark, root, as_of=AS_OF, days=90, uplift=1.1, clean=True, gap_policy="keep"):
+    return cpu.vcpu_usage(_h(spark, root), as_of, days, uplift, clean, gap_policy)
 
 
 def cpu_minutes_per_hour(spark, root, as_of=AS_OF, days=7):

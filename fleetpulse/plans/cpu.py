@@ -29,24 +29,55 @@ def _t_us():
     return elapsed_micros("begin_interval_time", "end_interval_time")
 
 
-def _cpu_pair(h: History, as_of: str | None, days: float | None, clean: bool) -> DataFrame:
+GAP_POLICIES = ("keep", "span", "drop")
+
+
+def _cpu_pair(h: History, as_of: str | None, days: float | None, clean: bool,
+              gap_policy: str = "keep") -> DataFrame:
+    """Per kept snapshot, the deltas ``d0`` (DB CPU) and ``d1`` (background CPU) and the
+    divisor ``t_us``.
+
+    ``gap_policy`` decides what a removed snapshot does to the next row: 'keep' divides
+    the delta (which then spans both intervals) by the row's own interval; 'span'
+    divides it by the time since the previous kept snapshot ended; 'drop' leaves out
+    rows whose previous kept snapshot is not the directly preceding snapshot id.
+    """
+    if gap_policy not in GAP_POLICIES:
+        raise ValueError(f"gap_policy must be one of {GAP_POLICIES}")
     since = days_before(as_of, days) if as_of is not None and days is not None else None
     snaps = kept_snapshots(h.snapshots, since=since, clean=clean)
-    d = snapshot_counter_deltas(h.stat_values, snaps, [DB_CPU, BG_CPU])
-    return d.filter(F.col("d0").isNotNull() & F.col("d1").isNotNull())
+    if gap_policy == "keep":
+        d = snapshot_counter_deltas(h.stat_values, snaps, [DB_CPU, BG_CPU])
+        return (d.filter(F.col("d0").isNotNull() & F.col("d1").isNotNull())
+                 .withColumn("t_us", _t_us()))
+    facts = join_kept(counter_rows(h.stat_values, [DB_CPU, BG_CPU]), snaps)
+    wide = pivot_present(facts, [DB_CPU, BG_CPU])
+    # the DB CPU struct also carries its snapshot id and end, to see where the pair starts
+    wide = wide.withColumn("c0", F.when(F.col("c0").isNotNull(), F.struct(
+        F.col("c0.v").alias("v"), F.col("snap_id").alias("s"),
+        F.col("end_interval_time").alias("e"))))
+    d = previous_present(wide, INCARNATION, ["c0", "c1"])
+    d = (d.withColumn("d0", F.col("c0.v") - F.col("p_c0.v"))
+          .withColumn("d1", F.col("c1.v") - F.col("p_c1.v"))
+          .filter(F.col("d0").isNotNull() & F.col("d1").isNotNull()))
+    if gap_policy == "drop":
+        return (d.filter(F.col("p_c0.s") == F.col("snap_id") - 1)
+                 .withColumn("t_us", _t_us()))
+    return d.withColumn("t_us", elapsed_micros(F.col("p_c0.e"), F.col("end_interval_time")))
 
 
 def vcpu_usage(h: History, as_of: str = "2026-03-31 00:00:00", days: float = 90,
-               uplift: float = 1.1, clean: bool = True) -> DataFrame:
+               uplift: float = 1.1, clean: bool = True, gap_policy: str = "keep") -> DataFrame:
     """Virtual CPUs used per instance and snapshot.
 
     vcpu = (delta 'DB CPU' + delta 'background cpu time') x uplift / elapsed microseconds,
     over snapshots that begin after ``as_of - days`` (and, when ``clean``, have no
-    errors). A row needs both deltas; a zero-length interval gives NULL.
+    errors). A row needs both deltas; a zero-length interval gives NULL. See
+    ``_cpu_pair`` for ``gap_policy``.
     """
     num, den = as_fraction(uplift)
-    d = _cpu_pair(h, as_of, days, clean)
-    vcpu = round_ratio(F.col("d0") + F.col("d1"), _t_us(), 2, num, den)
+    d = _cpu_pair(h, as_of, days, clean, gap_policy)
+    vcpu = round_ratio(F.col("d0") + F.col("d1"), F.col("t_us"), 2, num, den)
     return with_instance(d.withColumn("vcpu", vcpu), h.instances).select(*LABELLED, "vcpu")
 
 

@@ -124,3 +124,15 @@ def test_trend_buckets_are_exact(spark, sf001):
     for r in small:
         a, b = r.trend, one[(r.dbid, r.instance_number, r.snap_id)]
         assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
+
+
+def test_gap_policies(spark):
+    h = _example(spark)
+    span = {r.snap_id: r.vcpu for r in
+            cpu.vcpu_usage(h, as_of="2026-04-01 00:00:00", gap_policy="span").collect()}
+    drop = {r.snap_id: r.vcpu for r in
+            cpu.vcpu_usage(h, as_of="2026-04-01 00:00:00", gap_policy="drop").collect()}
+    # span: snapshot 4 divides its two intervals of work by both intervals' time
+    assert span == {2: 1.21, 4: 1.21, 6: 0.61}
+    # drop: snapshot 4's previous kept snapshot is 2, not 3, so it has no row
+    assert drop == {2: 1.21, 6: 0.61}
