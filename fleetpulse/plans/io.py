@@ -108,12 +108,9 @@ def weekly_profile(h: History, names: list[str]) -> DataFrame:
     snaps = kept_snapshots(h.snapshots, clean=True)
     d = snapshot_counter_deltas(h.stat_values, snaps, names)
     s = boundary_seconds("begin_interval_time", "end_interval_time")
-    parts = [d.select("begin_interval_time", s.alias("s"), F.col(f"d{i}").alias("delta"))
-             for i in range(len(names))]
-    contrib = parts[0]
-    for p in parts[1:]:
-        contrib = contrib.unionByName(p)
-    contrib = contrib.filter(F.col("delta").isNotNull() & (F.col("s") > 0))
+    deltas = F.array(*[F.col(f"d{i}") for i in range(len(names))])
+    contrib = (d.select("begin_interval_time", s.alias("s"), F.explode(deltas).alias("delta"))
+                .filter(F.col("delta").isNotNull() & (F.col("s") > 0)))
     rate = F.col("delta").cast(_DEC) / F.col("s").cast(_DEC)
     grouped = (contrib.groupBy(weekday_name("begin_interval_time").alias("weekday"),
                                weekday_number("begin_interval_time").alias("weekday_no"),
