@@ -63,11 +63,6 @@ def round_ratio(num: Column, den: Column, places: int = 0, num_factor: int = 1,
              .otherwise(fast))
 
 
-def round_ratio_long(num: Column, den: Column) -> Column:
-    """round(num / den) to a whole number, as bigint."""
-    return round_ratio(num, den, 0).cast("long")
-
-
 def to_cents(x: Column, places: int = 2) -> Column:
     """A double already rounded to ``places`` as an exact integer of 10^-places units."""
     return F.round(x * F.lit(10 ** places)).cast("long")

@@ -37,14 +37,6 @@ def build_session(master: str | None = None, app_name: str = "fleetpulse",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        spark.sparkContext.setCheckpointDir(value)
-    return value or None
-
-
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the cluster's shared checkpoint folder.
 

@@ -58,3 +58,30 @@ def test_metrics_csv_round_trip(spark, tmp_path):
                                             "kB_s double, kB_op double, avg_exe_ms double")
     rows = df.orderBy("seq").collect()
     assert rows[0].avg_exe_ms is None and rows[1].kB_s is None and rows[0].op_s == 10.5
+
+
+def test_tagged_lines_written_as_text(spark, sf001, tmp_path):
+    from fleetpulse.sources.sinks import write_lines
+    lines = jobs.vcpu_tagged_lines(spark, sf001)
+    out = str(tmp_path / "lines")
+    write_lines(lines, out, header="marker,host,instance,snap,name,time,vcpu")
+    back = [r.value for r in spark.read.text(out).collect()]
+    assert len(back) == lines.count() + 1
+    assert back.count("marker,host,instance,snap,name,time,vcpu") == 1
+
+
+def test_quarantine_writers(spark, sf001, tmp_path):
+    from fleetpulse.plans import billing, history
+    from fleetpulse.sources.tables import Billing, History
+    h = History.load(spark, sf001)
+    q, clean = str(tmp_path / "q"), str(tmp_path / "clean")
+    history.write_quality_split(history.classify_counter_rows(h), q, clean)
+    counts = {r.issue: r.rows for r in history.history_quality_check(h)
+              .groupBy("issue").agg({"rows": "sum"}).withColumnRenamed("sum(rows)", "rows").collect()}
+    assert spark.read.parquet(clean).count() == counts.get("ok", 0)
+    assert spark.read.parquet(q).count() == sum(v for k, v in counts.items() if k != "ok")
+    b = Billing.load(spark, sf001)
+    lq = str(tmp_path / "lines_q")
+    billing.write_line_quarantine(b, lq)
+    bad = sum(r.lines for r in billing.billing_line_validation(b).collect() if r.issue != "ok")
+    assert spark.read.parquet(lq).count() == bad
