@@ -50,8 +50,6 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     base = (spark.conf.get("spark.checkpoint.dir", None)
             or spark.sparkContext.getCheckpointDir()
             or spark.conf.get("spark.sql.warehouse.dir"))
-    if spark.sparkContext.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     return f"{base.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex}"
 
 
@@ -63,6 +61,9 @@ def materialize(df, name: str):
     the shared folder and read back. Never a local checkpoint.
     """
     spark = df.sparkSession
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     path = shared_dir(spark, name)
