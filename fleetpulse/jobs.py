@@ -192,6 +192,10 @@ def sql_plan_changes(spark, root):
     return sqlstats.sql_plan_changes(_h(spark, root))
 
 
+def sql_plan_regressions(spark, root, factor=2.0):
+    return sqlstats.sql_plan_regressions(sqlstats.sql_plan_changes(_h(spark, root)), factor)
+
+
 # Memory, inventory, capacity
 def peak_pga(spark, root):
     return memory.peak_pga(_h(spark, root))

@@ -127,3 +127,27 @@ def sql_plan_changes(h: History) -> DataFrame:
                             _per_exec(F.col("_ela"), F.col("executions"), 1_000_000)
                             .alias("elapsed_s_per_exec"),
                             "first_seen", "last_seen"))
+
+
+def sql_plan_regressions(changes: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Statements whose latest plan (the one seen last) runs at least ``factor`` times
+    slower per execution than the best of their other plans.
+
+    Built on ``sql_plan_changes`` rows, which are already one per statement and plan,
+    so every step is a small aggregate or join on (dbid, sql_id).
+    """
+    keys = ["dbid", "sql_id"]
+    latest = (changes.groupBy(*keys)
+              .agg(F.max_by("plan_hash_value", "last_seen").alias("latest_plan")))
+    rows = changes.join(latest, keys)
+    current = (rows.filter(F.col("plan_hash_value") == F.col("latest_plan"))
+               .select(*keys, "latest_plan",
+                       F.col("elapsed_s_per_exec").alias("latest_s_per_exec")))
+    others = (rows.filter(F.col("plan_hash_value") != F.col("latest_plan"))
+              .groupBy(*keys)
+              .agg(F.min_by("plan_hash_value", "elapsed_s_per_exec").alias("best_plan"),
+                   F.min("elapsed_s_per_exec").alias("best_s_per_exec")))
+    ratio = F.try_divide(F.col("latest_s_per_exec"), F.col("best_s_per_exec"))
+    return (current.join(others, keys)
+                   .withColumn("slowdown", F.round(ratio, 2))
+                   .withColumn("regressed", F.coalesce(ratio >= F.lit(factor), F.lit(False))))
