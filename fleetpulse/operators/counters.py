@@ -192,14 +192,15 @@ def join_kept(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
     on the snapshot key plus the bucket (implied by snap_id): that one exchange of
     the fact rows then serves the join, the pivot and the windows, and a long
     series is still spread over its buckets. Otherwise the join is planned as
-    usual and the result is repartitioned by incarnation and bucket.
+    usual; the per-snapshot pivot (or aggregate) then runs on the join's
+    partitioning, and the window's exchange moves only the reduced rows.
     """
     spark = facts.sparkSession
     if spark.conf.get(COPARTITION_CONF, "true").lower() == "false":
         f = with_bucket(facts).repartition(*SERIES, BUCKET)
         s = with_bucket(snapshots).repartition(*SERIES, BUCKET)
         return f.join(s, [*SNAP_KEY, BUCKET])
-    return by_incarnation(facts.join(snapshots, SNAP_KEY))
+    return with_bucket(facts.join(snapshots, SNAP_KEY))
 
 
 def counter_rows(stat_values: DataFrame, names: Sequence[str],

@@ -136,3 +136,19 @@ def test_gap_policies(spark):
     assert span == {2: 1.21, 4: 1.21, 6: 0.61}
     # drop: snapshot 4's previous kept snapshot is 2, not 3, so it has no row
     assert drop == {2: 1.21, 6: 0.61}
+
+
+def test_same_results_without_subset_copartitioning(spark, sf001):
+    from fleetpulse.operators.counters import COPARTITION_CONF
+    names = ["vcpu_usage", "io_by_function", "wait_class_breakdown", "counter_deltas",
+             "redo_rate", "store_vcpu_results"]
+    expected = {n: sorted(map(tuple, getattr(jobs, n)(spark, sf001).collect()), key=str)
+                for n in names}
+    before = spark.conf.get(COPARTITION_CONF)
+    spark.conf.set(COPARTITION_CONF, "true")
+    try:
+        for n in names:
+            got = sorted(map(tuple, getattr(jobs, n)(spark, sf001).collect()), key=str)
+            assert got == expected[n], n
+    finally:
+        spark.conf.set(COPARTITION_CONF, before)
