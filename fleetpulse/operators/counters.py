@@ -170,17 +170,6 @@ def wide_deltas(df: DataFrame, n_counters: int, extra_keys: Sequence[str] = (),
     return out
 
 
-def by_incarnation(df: DataFrame) -> DataFrame:
-    """Hash-partition joined counter rows by incarnation and snapshot bucket.
-
-    The per-snapshot pivot (grouped by a superset of these keys) and the
-    per-bucket window both accept this partitioning, so one exchange serves both
-    instead of one exchange each.
-    """
-    df = with_bucket(df)
-    return df.repartition(*INCARNATION, BUCKET)
-
-
 COPARTITION_CONF = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
