@@ -12,7 +12,11 @@ from fleetpulse.llm.exact import exact_duplicates
 from fleetpulse.llm.language import predict_languages
 from fleetpulse.llm.mixing import taken_words
 from fleetpulse.llm.packing import pack_sequences
+from fleetpulse.llm.passages import shared_passages
 from fleetpulse.llm.simhash import near_duplicates
+from fleetpulse.llm.toxicity import grade_toxicity
+from fleetpulse.llm.urls import judge_urls
+from fleetpulse.llm.vectors import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +54,24 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = pack_sequences(_table(spark, root, "documents"), vocabulary())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    return judge_urls(_table(spark, root, "pages"))
+
+
+def embedding_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of near copies among all embeddings."""
+    return near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return shared_passages(_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Severity of every document, learned from the labelled ones."""
+    labels = _table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
+    return grade_toxicity(_table(spark, root, "documents"), labels)

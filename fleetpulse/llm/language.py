@@ -99,7 +99,8 @@ def fit_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langu
         found = map(presence, texts)
         return pd.Series([None if f is None else np.packbits(f).tobytes() for f in found])
 
-    sample = (balanced_sample(docs.filter(~held_out(F.col("doc_id"))), F.col("lang"), sample_rows)
+    labels = docs.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("lang").alias("label"))
+    sample = (balanced_sample(labels, docs, sample_rows)
               .select("label", packed("text").alias("found")).toPandas().dropna())
     if sample.empty:
         return None

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def balanced_sample(docs: DataFrame, label: Column, rows: int) -> DataFrame:
-    """At most ``rows`` rows of ``docs`` with a label, in equal parts from each label where it has enough.
+def balanced_sample(labels: DataFrame, docs: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` documents with a label, in equal parts from each label where it has enough.
 
-    Picks by a hash of ``doc_id``, from the id and the label alone; only the texts of the
-    chosen documents are then read. Returns ``text, label``. Each task keeps no more than
-    ``rows`` candidates per label before anything moves, however common a label is.
+    ``labels`` has ``doc_id`` and ``label``; ids are picked by a hash, and only the chosen
+    documents' texts are kept. Returns ``doc_id, text, label``. Each task keeps no more than ``rows``
+    candidates per label before anything moves, however common a label is. Rows with a
+    null id or label are left out; an id with several labels counts once.
     """
     order = F.xxhash64("doc_id", F.lit("sample"))
     turn = F.row_number().over(Window.partitionBy("label").orderBy("order", "doc_id"))
-    chosen = (docs.select("doc_id", label.alias("label"), order.alias("order"))
+    chosen = (labels.select("doc_id", "label", order.alias("order"))
               .filter("label is not null and doc_id is not null")
               .withColumn("turn", turn).filter(F.col("turn") <= rows)
-              .orderBy("turn", "label").limit(rows).select("doc_id", "label").dropDuplicates(["doc_id"]))
-    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` ids
-            .select("text", "label"))
+              .orderBy("turn", "label").limit(rows).groupBy("doc_id").agg(F.min("label").alias("label")))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` ids
