@@ -10,14 +10,15 @@ def balanced_sample(labels: DataFrame, docs: DataFrame, rows: int) -> DataFrame:
     """At most ``rows`` documents with a label, in equal parts from each label where it has enough.
 
     ``labels`` has ``doc_id`` and ``label``; ids are picked by a hash, and only the chosen
-    documents' texts are kept. Returns ``doc_id, text, label``. Each task keeps no more than ``rows``
-    candidates per label before anything moves, however common a label is. Rows with a
-    null id or label are left out; an id with several labels counts once.
+    documents' texts are kept. Returns ``doc_id, text, label``. A label's rows are first thinned by the hash to
+    about twice ``rows``, so few rows move however common a label is. Rows with a null id or
+    label are left out; an id with several labels counts once.
     """
-    order = F.xxhash64("doc_id", F.lit("sample"))
+    named = labels.select("doc_id", "label").filter("label is not null and doc_id is not null")
+    thinned = (named.join(named.groupBy("label").agg(F.count("*").alias("labelled")), "label")
+               .withColumn("order", F.xxhash64("doc_id", F.lit("sample")))
+               .filter(F.pmod("order", "labelled") < 2 * rows))
     turn = F.row_number().over(Window.partitionBy("label").orderBy("order", "doc_id"))
-    chosen = (labels.select("doc_id", "label", order.alias("order"))
-              .filter("label is not null and doc_id is not null")
-              .withColumn("turn", turn).filter(F.col("turn") <= rows)
+    chosen = (thinned.withColumn("turn", turn).filter(F.col("turn") <= rows)
               .orderBy("turn", "label").limit(rows).groupBy("doc_id").agg(F.min("label").alias("label")))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` ids
