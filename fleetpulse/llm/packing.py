@@ -93,8 +93,9 @@ class WordEncoder:
 
 def _ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``values[start:start + length]`` of all ranges, end to end."""
-    shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    return values[shift + np.arange(len(shift))]
+    places = np.repeat((starts - (np.cumsum(lengths) - lengths)).astype(np.int32), lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    return values[places]
 
 
 @lru_cache(maxsize=2)
@@ -123,8 +124,8 @@ def tokenized(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         for batch in batches:
             at = 0
             sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
-            while at < batch.num_rows:  # slices of about 16 MB
-                to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + (16 << 20))))
+            while at < batch.num_rows:  # slices of about 4 MB
+                to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + (4 << 20))))
                 part = batch.slice(at, to - at)
                 ids, begin = encoder.texts(part.column(1))
                 ids = np.insert(ids, begin[1:], END_ID)
