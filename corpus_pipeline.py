@@ -14,8 +14,14 @@ from fleetpulse.llm.simhash import without_near_duplicates
 from fleetpulse.llm.store import stored, unused_name
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand at a time: whole documents are long, and workers keep what a batch took."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose text has no language; a missing ``lang`` becomes the predicted one."""
+    small_batches(spark)
     found = unused_name(docs, "found")
     judged = docs.withColumn(found, identify_language(docs, fit_language_model(docs)))
     return (judged.filter(F.col(found)["lang_pred"] != UNKNOWN)
@@ -24,11 +30,13 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    small_batches(spark)
     return without_copies(docs)
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    small_batches(spark)
     return without_near_duplicates(docs)
 
 
@@ -39,6 +47,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack the remaining documents into token sequences."""
+    small_batches(spark)
     return pack_sequences(docs, vocabulary())
 
 
