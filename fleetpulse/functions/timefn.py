@@ -1,4 +1,8 @@
-"""Time arithmetic on zone-less timestamps (``timestamp_ntz``)."""
+"""Time arithmetic on zone-less timestamps (``timestamp_ntz``).
+
+Nothing here goes through the session's time zone, whose clock changes would bend
+intervals: lengths come from subtraction, texts from the plain cast to string.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "1970-01-01 00:00:00"
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
 def col_(c: str | Column) -> Column:
@@ -14,7 +19,8 @@ def col_(c: str | Column) -> Column:
 
 def elapsed_micros(begin: str | Column, end: str | Column) -> Column:
     """Exact interval length in microseconds (end - begin)."""
-    return F.timestamp_diff("MICROSECOND", col_(begin), col_(end))
+    length = (col_(end) - col_(begin)).cast("interval second").cast("decimal(20,6)")
+    return (length * F.lit(1_000_000)).cast("long")
 
 
 def elapsed_seconds(begin: str | Column, end: str | Column) -> Column:
@@ -23,7 +29,7 @@ def elapsed_seconds(begin: str | Column, end: str | Column) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", ntz(_EPOCH), col_(ts))
+    return elapsed_micros(ntz(_EPOCH), ts)
 
 
 def epoch_seconds_floor(ts: str | Column) -> Column:
@@ -39,8 +45,7 @@ def boundary_seconds(begin: str | Column, end: str | Column) -> Column:
 
 def hours_since(ts: str | Column, origin: str) -> Column:
     """Hours (with fractions) from ``origin`` to ``ts``."""
-    return F.timestamp_diff("MICROSECOND", F.lit(origin).cast("timestamp_ntz"),
-                            col_(ts)) / F.lit(3_600_000_000.0)
+    return elapsed_micros(ntz(origin), ts) / F.lit(3_600_000_000.0)
 
 
 def ntz(value: str) -> Column:
@@ -55,12 +60,12 @@ def days_before(as_of: str, days: float) -> Column:
 
 
 def truncate_hour(ts: str | Column) -> Column:
-    return F.date_trunc("hour", col_(ts)).cast("timestamp_ntz")
+    return F.concat(text_part(ts, 13), F.lit(":00:00")).cast("timestamp_ntz")
 
 
 def weekday_name(ts: str | Column) -> Column:
     """Full English weekday name, e.g. 'Monday'."""
-    return F.date_format(col_(ts), "EEEE")
+    return F.element_at(F.array(*map(F.lit, WEEKDAYS)), weekday_number(ts))
 
 
 def weekday_number(ts: str | Column) -> Column:
@@ -70,4 +75,9 @@ def weekday_number(ts: str | Column) -> Column:
 
 def format_minute(ts: str | Column) -> Column:
     """'yyyy-MM-dd HH:mm', as sinks print interval ends."""
-    return F.date_format(col_(ts), "yyyy-MM-dd HH:mm")
+    return text_part(ts, 16)
+
+
+def text_part(ts: str | Column, length: int, start: int = 1) -> Column:
+    """Part of 'yyyy-MM-dd HH:mm:ss', from character ``start`` on."""
+    return F.substring(col_(ts).cast("timestamp_ntz").cast("string"), start, length)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.plans import billing, cpu, history, io, memory, reports, sqlstats, waits
-from fleetpulse.session import shared_dir
+from fleetpulse.session import materialize, shared_dir
+from fleetpulse.sources.sinks import write_delimited, write_keyed, write_lines
 from fleetpulse.sources.tables import Billing, History, read_table
 
 AS_OF = "2026-03-31 00:00:00"
@@ -26,8 +27,12 @@ def _reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 # CPU
-def vcpu_usage(spark, root, as_of=AS_OF, days=90, uplift=1.1, clean=True, gap_policy="keep"):
-    return cpu.vcpu_usage(_h(spark, root), as_of, days, uplift, clean, gap_policy)
+def vcpu_usage(spark, root, as_of=AS_OF, days=90, uplift=1.1, clean=True, gap_policy="keep",
+               extract_path=None):
+    """vCPUs used per instance and snapshot; also written as a pipe-delimited extract."""
+    rows = materialize(cpu.vcpu_usage(_h(spark, root), as_of, days, uplift, clean, gap_policy), "vcpu")
+    write_delimited(rows, extract_path or shared_dir(spark, "vcpu_extract"))
+    return rows
 
 
 def cpu_minutes_per_hour(spark, root, as_of=AS_OF, days=7):
@@ -87,13 +92,18 @@ def vcpu_quantiles_approx(spark, root, as_of=AS_OF, days=90):
 
 def store_vcpu_results(spark, root, as_of=AS_OF, days=90, result_path=None,
                        violations_path=None):
+    """Write vCPU rates to the keyed result table, and rows that break its rules beside it."""
     from fleetpulse.plans.results import store_vcpu_results as store
-    return store(_h(spark, root), as_of, days, result_path, violations_path)
+    return store(_h(spark, root), as_of, days, result_path or shared_dir(spark, "vcpu_results"),
+                 violations_path or shared_dir(spark, "vcpu_violations"))
 
 
-def vcpu_tagged_lines(spark, root, as_of=AS_OF, days=90):
+def vcpu_tagged_lines(spark, root, as_of=AS_OF, days=90, out_path=None):
+    """vCPU rates as marker-tagged lines, written as text and read back."""
     from fleetpulse.plans.results import vcpu_tagged_lines as lines
-    return lines(cpu.vcpu_usage(_h(spark, root), as_of, days))
+    path = out_path or shared_dir(spark, "vcpu_lines")
+    write_lines(lines(cpu.vcpu_usage(_h(spark, root), as_of, days)), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 # I/O and redo
@@ -121,31 +131,32 @@ def redo_weekly_profile(spark, root):
     return io.redo_weekly_profile(_h(spark, root))
 
 
-def redo_rate(spark, root):
-    return io.redo_rate(_h(spark, root))
+def redo_rate(spark, root, result_path=None, violations_path=None):
+    """Redo rates per snapshot; also stored in the keyed redo result table."""
+    from fleetpulse.plans.results import REDO_RESULT, redo_result_rows
+    rows = materialize(io.redo_rate(_h(spark, root)), "redo")
+    write_keyed(redo_result_rows(rows), REDO_RESULT, result_path or shared_dir(spark, "redo_results"),
+                violations_path or shared_dir(spark, "redo_violations"))
+    return rows
 
 
 def store_redo_results(spark, root, result_path=None, violations_path=None):
-    """Redo rates in the keyed redo result layout; rows breaking a rule are left out
-    (and written with the rule to ``violations_path`` when paths are given)."""
+    """Write redo rates to the keyed redo result table, and rows that break its rules
+    beside it; returns the stored results."""
     from fleetpulse.plans.results import REDO_RESULT, redo_result_rows
-    from fleetpulse.sources.sinks import violations, write_keyed
-    rows = redo_result_rows(io.redo_rate(_h(spark, root)))
-    if result_path and violations_path:
-        return write_keyed(rows, REDO_RESULT, result_path, violations_path)
-    return violations(rows, REDO_RESULT).filter("broken_rule IS NULL").drop("broken_rule")
+    return write_keyed(redo_result_rows(io.redo_rate(_h(spark, root))), REDO_RESULT,
+                       result_path or shared_dir(spark, "redo_results"),
+                       violations_path or shared_dir(spark, "redo_violations"))
 
 
 def vcpu_extract(spark, root, out_path, as_of=AS_OF, days=90):
     """Write vcpu_usage for the whole fleet as a pipe-delimited extract at ``out_path``."""
-    from fleetpulse.sources.sinks import write_delimited
-    write_delimited(vcpu_usage(spark, root, as_of, days), out_path, sep="|")
+    vcpu_usage(spark, root, as_of, days, extract_path=out_path)
 
 
 def report_extract(spark, folder, out_path):
     """Read every ``.html`` report under ``folder`` whole and write one pipe-delimited
     line per report, key first, replacing earlier output."""
-    from fleetpulse.sources.sinks import write_delimited
     summary = reports.report_summary(reports.read_reports(spark, folder))
     cols = ["report_key"] + [c for c in summary.columns if c != "report_key"]
     write_delimited(summary.select(*cols), out_path, sep="|")
@@ -193,7 +204,7 @@ def sql_plan_changes(spark, root):
 
 
 def sql_plan_regressions(spark, root, factor=2.0):
-    return sqlstats.sql_plan_regressions(sqlstats.sql_plan_changes(_h(spark, root)), factor)
+    return sqlstats.sql_plan_regressions(sqlstats.plan_figures(_h(spark, root)), factor)
 
 
 # Memory, inventory, capacity
@@ -244,12 +255,19 @@ def counter_resets(spark, root):
     return history.counter_resets(_h(spark, root))
 
 
-def history_quality_check(spark, root):
-    return history.history_quality_check(_h(spark, root))
+def history_quality_check(spark, root, quarantine_path=None, clean_path=None):
+    """Count issues per database; also write the rows with an issue and the clean table."""
+    h = _h(spark, root)
+    history.write_quality_split(history.classify_counter_rows(h), quarantine_path or shared_dir(spark, "quarantine"),
+                                clean_path or shared_dir(spark, "clean_stat_values"))
+    return history.history_quality_check(h)
 
 
-def purge_snapshots(spark, root, as_of=AS_OF, retention_days=8):
-    return history.purge_snapshots(_h(spark, root), as_of, retention_days)
+def purge_snapshots(spark, root, as_of=AS_OF, retention_days=8, out_root=None):
+    """Rewrite every history table without expired rows, and count what went."""
+    h = _h(spark, root)
+    history.rewrite_without_expired(h, out_root or shared_dir(spark, "purged"), as_of, retention_days)
+    return history.purge_snapshots(h, as_of, retention_days)
 
 
 def load_history(spark, root, repo_root=None):
@@ -257,8 +275,11 @@ def load_history(spark, root, repo_root=None):
 
 
 # Reports
-def report_summary(spark, root):
-    return reports.report_summary(_reports(spark, root))
+def report_summary(spark, root, extract_path=None):
+    """One row per report; also written as a pipe-delimited extract."""
+    rows = materialize(reports.report_summary(_reports(spark, root)), "report_summary")
+    write_delimited(rows, extract_path or shared_dir(spark, "report_extract"))
+    return rows
 
 
 def report_keys(spark, root):
@@ -323,7 +344,9 @@ def flatten_history(spark, root, as_of=AS_OF, out_path=None):
     return spark.read.parquet(path)
 
 
-def billing_line_validation(spark, root):
+def billing_line_validation(spark, root, quarantine_path=None):
+    """Count service lines per problem; also write the lines with a problem."""
+    billing.write_line_quarantine(_b(spark, root), quarantine_path or shared_dir(spark, "line_quarantine"))
     return billing.billing_line_validation(_b(spark, root))
 
 

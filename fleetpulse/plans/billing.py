@@ -147,16 +147,17 @@ def assign_attributes(periods: DataFrame) -> DataFrame:
 def flatten_history(assigned: DataFrame, as_of: str = "2026-03-31 00:00:00") -> DataFrame:
     """Distinct type-2 rows with a current flag and load stamps.
 
-    The latest start per stay comes from an aggregate (combined map-side) joined
-    back on stay id, rather than a window that would hold a whole stay in one task.
+    The latest start per stay comes from an aggregate (combined map-side) joined back
+    on stay id and start, so a stay with very many segments is spread over many tasks.
     """
     stamp = F.lit(as_of).cast("timestamp_ntz")
-    latest = assigned.groupBy("stay_id").agg(F.max("from_date").alias("_last_from"))
-    return (assigned.join(latest, "stay_id", "left")
+    latest = (assigned.groupBy("stay_id").agg(F.max("from_date").alias("from_date"))
+              .withColumn("_last", F.lit(1)))
+    return (assigned.join(latest, ["stay_id", "from_date"], "left")
             .select("stay_id", "tariff_id", "service_id", "from_date", "to_date",
                     "tariff_amount",
                     F.when(F.col("price") != 0, F.col("price")).alias("price"),
-                    F.when(F.col("from_date") == F.col("_last_from"), 1).otherwise(0)
+                    F.coalesce("_last", F.lit(0))
                     .cast("int").alias("is_current"),
                     stamp.alias("loaded_at"), stamp.alias("updated_at"),
                     "inserted_by", "updated_by")

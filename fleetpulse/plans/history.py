@@ -38,8 +38,8 @@ def snapshot_range(h: History, start: str = "2026-03-30 08:00:00",
     """Per instance, the lowest and highest snapshot ids inside a wall-clock window."""
     lo = truncate_hour(F.timestamp_add("HOUR", F.lit(-1), ntz(start)))
     hi = truncate_hour(ntz(end))
-    q = h.snapshots.filter((truncate_hour("begin_interval_time") >= lo)
-                           & (truncate_hour("end_interval_time") <= hi))
+    q = h.snapshots.filter((F.col("begin_interval_time") >= lo)
+                           & (F.col("end_interval_time") < F.timestamp_add("HOUR", F.lit(1), hi)))
     return q.groupBy(*SERIES).agg(F.min("snap_id").alias("begin_snap"),
                                   F.max("snap_id").alias("end_snap"))
 

@@ -102,8 +102,8 @@ def weekly_profile(h: History, names: list[str]) -> DataFrame:
 
     Each non-NULL delta contributes delta / s, where s is the whole seconds of the
     interval after truncating both ends to the second (intervals with s <= 0 are
-    skipped). Contributions are summed as decimals, so the order of summation
-    cannot change the rounded result.
+    skipped). Deltas of intervals of equal length are summed as integers and divided
+    once, so neither the order nor the number of rows changes the rounded result.
     """
     snaps = kept_snapshots(h.snapshots, clean=True)
     d = snapshot_counter_deltas(h.stat_values, snaps, names)
@@ -111,11 +111,13 @@ def weekly_profile(h: History, names: list[str]) -> DataFrame:
     deltas = F.array(*[F.col(f"d{i}") for i in range(len(names))])
     contrib = (d.select("begin_interval_time", s.alias("s"), F.explode(deltas).alias("delta"))
                 .filter(F.col("delta").isNotNull() & (F.col("s") > 0)))
-    rate = F.col("delta").cast(_DEC) / F.col("s").cast(_DEC)
-    grouped = (contrib.groupBy(weekday_name("begin_interval_time").alias("weekday"),
+    slot = ["weekday", "weekday_no", "hour"]
+    lengths = (contrib.groupBy(weekday_name("begin_interval_time").alias("weekday"),
                                weekday_number("begin_interval_time").alias("weekday_no"),
-                               F.hour("begin_interval_time").alias("hour"))
-               .agg(F.sum(rate).alias("total"), F.count("*").alias("n")))
+                               F.hour("begin_interval_time").alias("hour"), "s")
+               .agg(F.sum(F.col("delta").cast("decimal(28,0)")).alias("delta"), F.count("*").alias("n")))
+    rate = F.col("delta").cast(_DEC) / F.col("s").cast(_DEC)
+    grouped = lengths.groupBy(*slot).agg(F.sum(rate).alias("total"), F.sum("n").alias("n"))
     return grouped.select("weekday", "weekday_no", F.col("hour").cast("int").alias("hour"),
                           F.round(F.col("total"), 0).cast("double").alias("bytes_per_sec"), "n")
 

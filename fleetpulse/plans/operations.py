@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import round_ratio
+from fleetpulse.functions.timefn import elapsed_seconds, ntz, text_part
 from fleetpulse.operators.ranking import bucketed_row_number
 
 MIB = 1_048_576
@@ -22,13 +23,16 @@ GIB = 1_073_741_824
 def tablespace_alerts(data_file: DataFrame, free_space: DataFrame, pct: float = 85) -> DataFrame:
     """Per database, host and tablespace, the share of allocated space in use, kept when
     strictly above ``pct``. A tablespace without a free extent counts as full, so it is
-    joined with free space 0 rather than dropped. Both sides are aggregated first."""
-    alloc = (data_file.groupBy("db_name", "host_name", "tablespace_name")
+    joined with free space 0 rather than dropped. A tablespace belongs to the whole
+    database, so both sides are summed over it and every host that holds its files is told."""
+    alloc = (data_file.groupBy("db_name", "tablespace_name")
              .agg(F.sum("bytes").alias("allocated")))
+    hosts = data_file.select("db_name", "tablespace_name", "host_name").distinct()
     free = free_space.groupBy("db_name", "tablespace_name").agg(F.sum("bytes").alias("free"))
     j = alloc.join(free, ["db_name", "tablespace_name"], "left").fillna(0, ["free"])
     used = round_ratio((F.col("allocated") - F.col("free")) * F.lit(100), F.col("allocated"), 2)
     return (j.withColumn("pct_used", used).filter(F.col("pct_used") > pct)
+             .join(hosts, ["db_name", "tablespace_name"])
              .select("db_name", "host_name", "tablespace_name", "allocated", "free", "pct_used"))
 
 
@@ -47,12 +51,14 @@ def tablespace_headroom(data_file: DataFrame, segment: DataFrame) -> DataFrame:
 def audit_purge_plan(settings: DataFrame, headroom: DataFrame, min_mb: float = 50) -> DataFrame:
     """Per database with database auditing (setting contains DB or TRUE): truncate the
     audit trail when its tablespace has under ``min_mb`` MiB free, else delete by rule
-    (the system rule for the SYSTEM tablespace, the regular rule otherwise)."""
+    (the system rule for the SYSTEM tablespace, the regular rule otherwise). Where the
+    space is unknown nothing is removed before someone has looked."""
     audited = settings.filter(F.upper("audit_trail").contains("DB")
                               | F.upper("audit_trail").contains("TRUE"))
     j = audited.join(headroom.withColumnRenamed("tablespace_name", "audit_tablespace"),
                      ["db_name", "audit_tablespace"], "left")
-    action = (F.when(F.coalesce(F.col("headroom_mib"), F.lit(0)) < min_mb, "truncate")
+    action = (F.when(F.col("headroom_mib").isNull(), "check_space")
+              .when(F.col("headroom_mib") < min_mb, "truncate")
               .when(F.col("audit_tablespace") == "SYSTEM", "delete_system_rule")
               .otherwise("delete_rule"))
     return j.select("db_name", "audit_trail", "audit_tablespace", "headroom_mib",
@@ -137,7 +143,7 @@ def backup_policy_findings(settings: DataFrame, days: int, extra: int = 15) -> D
 def offline_window_violations(runs: DataFrame, start: str = "07:00",
                               end: str = "21:00") -> DataFrame:
     """Offline backups that started within business hours: start < HH:mm <= end."""
-    hhmm = F.date_format("started", "HH:mm")
+    hhmm = text_part("started", 5, start=12)
     return runs.filter(F.col("offline") & (hhmm > start) & (hhmm <= end))
 
 
@@ -174,8 +180,7 @@ def file_retention_plan(files: DataFrame, rules: list[tuple[str, int, str]],
     'keep', 'compress' or 'delete'. It is configuration, so it becomes one CASE
     expression evaluated per file, with no join.
     """
-    age = F.floor(F.timestamp_diff("SECOND", F.col("modified"),
-                                   F.lit(as_of).cast("timestamp_ntz")) / F.lit(86_400))
+    age = F.floor(elapsed_seconds("modified", ntz(as_of)) / F.lit(86_400))
     action = None
     for pattern, min_age, act in rules:
         cond = F.col("path").rlike(pattern) & (age > F.lit(min_age))
@@ -204,9 +209,8 @@ def standby_events(events: DataFrame) -> DataFrame:
 def standby_status(progress: DataFrame, stats: DataFrame) -> DataFrame:
     """Applied, read and newest change numbers and times, with one row per
     (name, value, unit) metric of the standby."""
-    fmt = "yyyy-MM-dd HH:mm:ss"
     p = progress.select("db_name", *[F.col(f"{k}_scn") for k in ("applied", "read", "newest")],
-                        *[F.date_format(f"{k}_time", fmt).alias(f"{k}_time") for k in
+                        *[text_part(f"{k}_time", 19).alias(f"{k}_time") for k in
                           ("applied", "read", "newest")])
     return p.join(stats.select("db_name", "name", "value", "unit"), "db_name", "left")
 
@@ -232,8 +236,8 @@ def expire_rows(audit: DataFrame, as_of: str, days: int) -> DataFrame:
 
 def monthly_log_archive(lines: DataFrame, out: str) -> None:
     """Consolidate daily log lines into one gzip-compressed set per host and month."""
-    (lines.withColumn("month", F.date_format("day", "yyyy-MM"))
-          .repartition("host", "month")
+    (lines.withColumn("month", text_part("day", 7))
+          .repartition("host", "month").sortWithinPartitions("host", "month", "day")
           .select("host", "month", F.col("line").alias("value"))
           .write.mode("overwrite").partitionBy("host", "month")
           .option("compression", "gzip").text(out))
@@ -247,11 +251,13 @@ def error_lines(lines: DataFrame, marker: str = "ORA-") -> DataFrame:
     return hits.join(counts, "source").select("source", "line", "n_errors")
 
 
-def clean_spool(lines: DataFrame, keep_prefix: str | None = None) -> DataFrame:
+def clean_spool(lines: DataFrame, headings: list[str], keep_prefix: str | None = None) -> DataFrame:
     """Drop header, blank and quoted lines from spooled output; optionally keep only
-    lines starting with ``keep_prefix``."""
+    lines starting with ``keep_prefix``. A header is a line of column ``headings`` and
+    nothing else."""
     body = F.trim(F.col("line"))
     out = lines.filter((body != "") & ~body.startswith("'") & ~body.startswith('"')
+                       & (F.size(F.array_except(F.split(body, r"\s+"), F.array(*map(F.lit, headings)))) > 0)
                        & ~body.rlike(r"^-+(\s+-+)*$") & ~F.upper(body).startswith("SQL>"))
     if keep_prefix is not None:
         out = out.filter(body.startswith(keep_prefix))
@@ -266,7 +272,7 @@ def read_tagged_lines(lines: DataFrame, marker: str = "krn") -> DataFrame:
     """Typed rows from marker-tagged CPU lines mixed with terminal noise. Numbers that
     lost their leading zero (``,.6``) are repaired before parsing."""
     kept = lines.filter(F.col("line").contains(marker + ","))
-    text = F.substring(F.col("line"), F.locate(marker + ",", F.col("line")), 1 << 20)
+    text = F.substr(F.col("line"), F.locate(marker + ",", F.col("line")))
     text = F.regexp_replace(F.regexp_replace(text, ",-\\.", ",-0."), ",\\.", ",0.")
     parsed = kept.select(F.from_csv(text, TAGGED_CPU_SCHEMA).alias("r"))
     return parsed.select("r.*").drop("marker")

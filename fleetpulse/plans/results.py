@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import round_ratio
-from fleetpulse.functions.timefn import format_minute
+from fleetpulse.functions.timefn import format_minute, text_part
 from fleetpulse.plans import cpu
 from fleetpulse.sources.sinks import (KeyedLayout, plain_decimal, tagged_line, violations,
                                       write_keyed)
@@ -57,7 +57,7 @@ def redo_result_rows(redo: DataFrame) -> DataFrame:
         F.substring_index(F.col("host_name"), ".", 1).alias("hostname"),
         F.col("instance_name").alias("instance"), "dbid",
         F.col("snap_id").alias("end_snap"),
-        F.date_format("end_interval_time", "yyyyMMddHHmmss").alias("snap_date"),
+        F.regexp_replace(text_part("end_interval_time", 19), "[^0-9]", "").alias("snap_date"),
         "snap_interval_s",
         (F.col("redo_bytes_per_sec") / F.lit(1_048_576.0)).alias("redo_mo_s"))
 

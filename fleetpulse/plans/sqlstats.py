@@ -114,6 +114,12 @@ def top_sql_by_elapsed(h: History, k: int = 10) -> DataFrame:
 
 def sql_plan_changes(h: History) -> DataFrame:
     """Statements with more than one plan in a database, with per-plan figures."""
+    return plan_figures(h).withColumn(
+        "elapsed_s_per_exec", _per_exec(F.col("elapsed_us"), F.col("executions"), 1_000_000)).drop("elapsed_us")
+
+
+def plan_figures(h: History) -> DataFrame:
+    """The rows of ``sql_plan_changes`` with unrounded seconds per execution, and ``elapsed_us``."""
     s = h.sqlstats.dropDuplicates(KEYS["sqlstats"]).join(_snaps(h), SNAP_KEY)
     per_plan = (s.groupBy("dbid", "sql_id", "plan_hash_value")
                  .agg(F.count("*").alias("n_snapshots"),
@@ -124,16 +130,17 @@ def sql_plan_changes(h: History) -> DataFrame:
     w = Window.partitionBy("dbid", "sql_id")
     return (per_plan.withColumn("_plans", F.count("*").over(w)).filter(F.col("_plans") >= 2)
                     .select("dbid", "sql_id", "plan_hash_value", "n_snapshots", "executions",
-                            _per_exec(F.col("_ela"), F.col("executions"), 1_000_000)
+                            F.try_divide(F.col("_ela") / 1_000_000, F.col("executions"))
                             .alias("elapsed_s_per_exec"),
-                            "first_seen", "last_seen"))
+                            "first_seen", "last_seen", F.col("_ela").alias("elapsed_us")))
 
 
 def sql_plan_regressions(changes: DataFrame, factor: float = 2.0) -> DataFrame:
     """Statements whose latest plan (the one seen last) runs at least ``factor`` times
-    slower per execution than the best of their other plans.
+    slower per execution than the best of their other plans. ``changes`` should hold
+    unrounded figures, as many statements take less than a hundredth of a second.
 
-    Built on ``sql_plan_changes`` rows, which are already one per statement and plan,
+    Built on ``plan_figures`` rows, which are already one per statement and plan,
     so every step is a small aggregate or join on (dbid, sql_id).
     """
     keys = ["dbid", "sql_id"]
@@ -149,5 +156,4 @@ def sql_plan_regressions(changes: DataFrame, factor: float = 2.0) -> DataFrame:
                    F.min("elapsed_s_per_exec").alias("best_s_per_exec")))
     ratio = F.try_divide(F.col("latest_s_per_exec"), F.col("best_s_per_exec"))
     return (current.join(others, keys)
-                   .withColumn("slowdown", F.round(ratio, 2))
-                   .withColumn("regressed", F.coalesce(ratio >= F.lit(factor), F.lit(False))))
+                   .withColumn("slowdown", F.round(ratio, 2)).filter(ratio >= factor))

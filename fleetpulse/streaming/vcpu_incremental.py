@@ -110,4 +110,5 @@ def read_result(spark: SparkSession, result: str) -> DataFrame:
     """The current vCPU result table, in the vcpu_usage column order."""
     cols = ["dbid", "instance_number", "host_name", "instance_name", "snap_id",
             "end_interval_time", "vcpu"]
-    return spark.read.parquet(result).select(*cols)
+    return (spark.read.parquet(result).select(*cols)  # partition values come back as narrower types
+            .withColumns({"dbid": F.col("dbid").cast("long"), "instance_number": F.col("instance_number").cast("int")}))

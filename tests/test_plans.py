@@ -2,7 +2,8 @@
 
 import pytest
 
-from fleetpulse import jobs
+from fleetpulse.plans import cpu, reports
+from fleetpulse.sources.tables import History, read_table
 
 
 def _plan(df) -> str:
@@ -19,11 +20,11 @@ def test_no_python_or_cartesian(spark, sf001, name):
 
 
 def test_pushdown_and_pruning(spark, sf001):
-    plan = _plan(jobs.vcpu_usage(spark, sf001))
+    plan = _plan(cpu.vcpu_usage(History.load(spark, sf001)))
     assert "PushedFilters: [In(stat_name, [DB CPU,background cpu time])" in plan
     assert "ReadSchema: struct<dbid:bigint,instance_number:int,snap_id:bigint,stat_name:string,value:bigint>" in plan
     assert "GreaterThan(begin_interval_time" in plan
 
 
 def test_reports_never_shuffle(spark, sf001):
-    assert "Exchange" not in _plan(jobs.report_summary(spark, sf001))
+    assert "Exchange" not in _plan(reports.report_summary(read_table(spark, sf001, "workload_reports")))

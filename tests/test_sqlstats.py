@@ -17,13 +17,13 @@ def test_plan_regressions(spark):
                                           "n_snapshots long, executions long, "
                                           "elapsed_s_per_exec double, first_seen timestamp_ntz, "
                                           "last_seen timestamp_ntz")
-    got = {r.sql_id: (r.latest_plan, r.best_plan, r.slowdown, r.regressed)
+    got = {r.sql_id: (r.latest_plan, r.best_plan, r.slowdown)
            for r in sqlstats.sql_plan_regressions(changes).collect()}
-    assert got == {"a": (20, 10, 2.5, True), "b": (40, 30, 0.75, False),
-                   "c": (60, 50, None, False)}
+    assert got == {"a": (20, 10, 2.5)}
 
 
 def test_plan_regressions_on_tables(spark, sf001):
     out = jobs.sql_plan_regressions(spark, sf001)
     changes = jobs.sql_plan_changes(spark, sf001).select("dbid", "sql_id").distinct()
-    assert out.count() == changes.count()
+    assert 0 < out.count() < changes.count()
+    assert out.filter("slowdown < 2").isEmpty()
