@@ -10,7 +10,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["vcpu_usage", "io_by_function", "report_summary",
+@pytest.mark.parametrize("name", ["cpu_minutes_per_hour", "io_by_function", "report_keys",
                                   "assign_attributes", "sql_plan_efficiency", "counter_deltas"])
 def test_no_python_or_cartesian(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
