@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.plans import billing, cpu, history, io, memory, reports, sqlstats, waits
 from fleetpulse.session import materialize, shared_dir
 from fleetpulse.sources.sinks import write_delimited, write_keyed, write_lines
-from fleetpulse.sources.tables import Billing, History, read_table
+from fleetpulse.sources.tables import SCHEMAS, Billing, History, read_table
 
 AS_OF = "2026-03-31 00:00:00"
 
@@ -67,9 +67,10 @@ def cpu_trend(spark, root, as_of=AS_OF, days=90):
 def cluster_cpu_trend(spark, root, as_of=AS_OF, days=90, repo_root=None):
     """Merge the fleet's exports into the central repository, then trend cluster vCPU
     computed from the repository (unclean, unscaled)."""
-    repo = repo_root or shared_dir(spark, "repository")
+    repo, exports = repo_root or shared_dir(spark, "repository"), shared_dir(spark, "exports")
     h = _h(spark, root)
-    history.load_history(spark, h, repo)
+    history.write_exports(h, exports)
+    history.load_exports(spark, exports, repo)
     central = History(snapshots=read_table(spark, repo, "snapshots"), instances=h.instances,
                       stat_values=read_table(spark, repo, "stat_values"),
                       system_events=h.system_events, iostat=h.iostat, sqlstats=h.sqlstats)
@@ -270,8 +271,18 @@ def purge_snapshots(spark, root, as_of=AS_OF, retention_days=8, out_root=None):
     return history.purge_snapshots(h, as_of, retention_days)
 
 
-def load_history(spark, root, repo_root=None):
-    return history.load_history(spark, _h(spark, root), repo_root or shared_dir(spark, "repository"))
+def load_history(spark, root, repo_root=None, exports_root=None):
+    """Merge the exports of all databases into a central repository, and once more, which
+    adds nothing; returns the repository's counter rows. ``exports_root`` names a folder of
+    exports (``<table>/origin=<label>``); without it, each database of ``root`` is exported first."""
+    repo, exports = repo_root or shared_dir(spark, "repository"), exports_root
+    if exports is None:
+        exports = shared_dir(spark, "exports")
+        history.write_exports(_h(spark, root), exports)
+    for _ in range(2):
+        history.load_exports(spark, exports, repo)
+    stored = read_table(spark, repo, "stat_values")
+    return stored.select(*SCHEMAS["stat_values"].fieldNames())
 
 
 # Reports

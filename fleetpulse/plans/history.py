@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.timefn import (boundary_seconds, days_before, epoch_seconds_floor, ntz,
                                          truncate_hour)
 from fleetpulse.operators.counters import (join_kept, kept_snapshots, long_deltas,
-                                           previous_row)
+                                           previous_row, with_bucket)
 from fleetpulse.plans.labels import incarnations
 from fleetpulse.sources.tables import (INCARNATION, KEYS, SCHEMAS, SERIES, SNAP_KEY, History,
-                                       path_exists)
+                                       path_exists, read_labelled)
 
 COUNTER_CLASSES = ["time_model", "sysstat", "osstat"]
 GAUGES = ["NUM_CPUS"]
@@ -80,10 +80,13 @@ def restart_timeline(h: History) -> DataFrame:
 
 def _counter_delta_rows(h: History) -> DataFrame:
     counters = (h.stat_values.filter(F.col("stat_class").isin(COUNTER_CLASSES)
-                                     & ~F.col("stat_name").isin(GAUGES))
+                                     & ~F.col("stat_name").isin(GAUGES) & F.col("stat_id").isNotNull())
                 .select(*SNAP_KEY, "stat_id", "stat_name", "value"))
     snaps = kept_snapshots(h.snapshots).select(*SNAP_KEY, "startup_time")
-    rows = join_kept(counters, snaps).dropDuplicates(KEYS["stat_values"] + ["_bucket"])
+    # copies agree in every column, so names can be keys and the aggregate stays a hash aggregate
+    rows = (join_kept(counters, snaps)
+            .groupBy(*KEYS["stat_values"], "_bucket", "startup_time", "stat_name")
+            .agg(F.max("value").alias("value")))
     return long_deltas(rows, ["value"], extra_keys=["stat_id"], keep_previous=True)
 
 
@@ -195,7 +198,7 @@ def rewrite_without_expired(h: History, out_root: str, as_of: str,
     """Write every history table to ``out_root`` without its expired rows."""
     expired = expired_snapshots(h.snapshots, as_of, retention_days)
     for name, df in _tables(h).items():
-        (df.join(expired, SNAP_KEY, "left_anti")
+        (_by_database(df.join(expired, SNAP_KEY, "left_anti"))
            .write.mode("overwrite").partitionBy("dbid").parquet(f"{out_root.rstrip('/')}/{name}"))
 
 
@@ -212,33 +215,50 @@ def merge_export(spark: SparkSession, export: dict[str, DataFrame], repo_root: s
     are grouped into exports by that column and each is checked; without it the
     whole input is one export. Only keys not yet stored are appended, so merging
     the same export twice changes nothing and the order of merges does not
-    matter. Tables are stored partitioned by dbid.
+    matter. Tables are stored partitioned by dbid; a merge reads only the
+    partitions between the lowest and highest dbid it brings.
     """
+    bounds = {}
     for name, df in export.items():
-        n_dbids = F.count_distinct("dbid").alias("n")
-        per_export = df.groupBy(export_col).agg(n_dbids) if export_col else df.agg(n_dbids)
-        bad = per_export.filter(F.col("n") != 1).limit(1)
-        if bad.count():
-            raise MixedExportError(f"{name}: an export holds more than one dbid")
+        per_export = df.groupBy(*([export_col] if export_col else [])).agg(
+            F.count_distinct("dbid").alias("n"), F.min("dbid").alias("lo"), F.max("dbid").alias("hi"))
+        found = per_export.agg(F.min("n").alias("fewest"), F.max("n").alias("most"),
+                               F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+        if (found.fewest, found.most) != (1, 1):
+            raise MixedExportError(f"{name}: each export must hold exactly one dbid")
+        bounds[name] = found.lo, found.hi
     for name, df in export.items():
         key = KEYS[name]
         staged = df.select(*SCHEMAS[name].fieldNames()).dropDuplicates(key)
         path = f"{repo_root.rstrip('/')}/{name}"
         if path_exists(spark, path):
-            stored = spark.read.schema(SCHEMAS[name]).parquet(path).select(*key)
+            stored = (spark.read.schema(SCHEMAS[name]).parquet(path)
+                      .filter(F.col("dbid").between(*bounds[name])).select(*key))
             staged = staged.join(stored, key, "left_anti")
-        staged.write.mode("append").partitionBy("dbid").parquet(path)
+        _by_database(staged).write.mode("append").partitionBy("dbid").parquet(path)
 
 
-def load_history(spark: SparkSession, h: History, repo_root: str) -> DataFrame:
-    """Merge every database's export (its snapshots and stat_values) into an empty
-    repository, then merge them all once more, and return the stored stat_values.
+def _by_database(df: DataFrame) -> DataFrame:
+    """Lay rows out for a table partitioned by dbid: a few tasks write each database."""
+    return with_bucket(df).repartition("dbid", "_bucket").drop("_bucket")
 
-    The per-database exports are merged as one batch grouped by dbid, which is
-    equivalent to merging them one by one in any order.
+
+EXPORTED = ("snapshots", "stat_values")
+
+
+def write_exports(h: History, exports_root: str) -> None:
+    """Write one history export per database below ``exports_root``, labelled by its origin."""
+    for name, df in (("snapshots", h.snapshots), ("stat_values", h.stat_values)):
+        (with_bucket(df).withColumn("origin", F.col("dbid").cast("string"))
+         .repartition("origin", "_bucket").drop("_bucket")
+         .write.partitionBy("origin").parquet(f"{exports_root.rstrip('/')}/{name}"))
+
+
+def load_exports(spark: SparkSession, exports_root: str, repo_root: str) -> None:
+    """Merge all exports below ``exports_root`` (``<table>/origin=<label>``) into the repository.
+
+    The origin says which rows belong to one export, whatever they hold, so an
+    export that mixes databases is refused before anything is stored.
     """
-    exports = {"snapshots": h.snapshots, "stat_values": h.stat_values}
-    for _ in range(2):
-        merge_export(spark, exports, repo_root, export_col="dbid")
-    stored = spark.read.schema(SCHEMAS["stat_values"]).parquet(f"{repo_root.rstrip('/')}/stat_values")
-    return stored.select(*SCHEMAS["stat_values"].fieldNames())
+    exports = {name: read_labelled(spark, exports_root, name) for name in EXPORTED}
+    merge_export(spark, exports, repo_root, export_col="origin")

@@ -53,7 +53,8 @@ def io_throughput(h: History, as_of: str = "2026-03-31 00:00:00", days: float =
 
 def _io_by(h: History, category: str, as_of: str, days: float) -> DataFrame:
     snaps = kept_snapshots(h.snapshots, since=days_before(as_of, days))
-    facts = join_kept(h.iostat.select(*SNAP_KEY, category, *IO_COUNTERS), snaps)
+    facts = join_kept(h.iostat.filter(F.col(category).isNotNull())
+                      .select(*SNAP_KEY, category, *IO_COUNTERS), snaps)
     # Sum each counter over the other category; NULL if any summand is NULL.
     sums = [F.when(F.count(c) == F.count(F.lit(1)), F.sum(c)).alias(c) for c in IO_COUNTERS]
     per_cat = (facts

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.numeric import round_ratio
 from fleetpulse.functions.timefn import days_before, elapsed_seconds
 from fleetpulse.operators.counters import join_kept, kept_snapshots, long_deltas
-from fleetpulse.sources.tables import KEYS, SNAP_KEY, History
+from fleetpulse.sources.tables import SNAP_KEY, History
 
 WAIT_COUNTERS = ["total_waits", "time_waited_micro"]
 
 
 def _event_rows(h: History, snaps: DataFrame, events: DataFrame) -> DataFrame:
-    """Event rows joined to kept snapshots, one row per key, partitioned by incarnation."""
-    return join_kept(events, snaps).dropDuplicates(KEYS["system_events"] + ["_bucket"])
+    """Event rows joined to kept snapshots, one row per key.
+
+    Copies agree in every column, so all columns but the counters can be keys.
+    """
+    rows = join_kept(events.filter(F.col("event_id").isNotNull()), snaps)
+    keys = [c for c in rows.columns if c not in WAIT_COUNTERS]
+    return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in WAIT_COUNTERS])
 
 
 def wait_event_deltas(h: History, event_name: str = "direct path read",

@@ -117,6 +117,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
+def read_labelled(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` gathered from many extracts, stored as ``<root>/<name>/origin=<label>``;
+    each row carries its ``origin``."""
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("origin", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+
+
 @dataclass(frozen=True)
 class History:
     """The workload-history tables of a fleet, as lazy DataFrames."""

@@ -14,7 +14,8 @@ them together so a micro-batch sees a consistent step of both:
 
 A late snapshot therefore corrects its own row and the row after it, and a stop
 followed by a restart neither loses nor repeats rows. Work per batch is bounded
-by the touched instances' history inside the lookback, not by the fleet.
+by the touched instances' history inside the lookback, not by the fleet; a batch
+takes up to a thousand files, so a backlog is not recomputed file by file.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from fleetpulse.plans import cpu
 from fleetpulse.sources.tables import SCHEMAS, SERIES, History
 
 INPUTS = ("snapshots", "stat_values")
+RESULT = ("dbid bigint, instance_number int, host_name string, instance_name string, snap_id bigint, "
+          "end_interval_time timestamp_ntz, vcpu double")
+TOUCHED = "dbid bigint, instance_number int, batch bigint"
 
 
 def as_glob(path: str) -> str:
@@ -58,43 +62,35 @@ def _landed(spark: SparkSession, store: str, table: str) -> DataFrame:
 def _process(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, result: str,
              instances: DataFrame, params: dict) -> None:
     batch = batch.persist()
-    touched = None
     for table in INPUTS:
         rows = batch.filter(F.col("_table") == table).select(f"{table}.*")
-        (rows.write.mode("overwrite").partitionBy(*SERIES)
+        (rows.repartition(*SERIES).write.mode("overwrite").partitionBy(*SERIES)
              .parquet(f"{store}/{table}/batch={batch_id}"))
-        keys = rows.select(*SERIES).distinct()
-        touched = keys if touched is None else touched.unionByName(keys)
-    # The touched instances are a key list bounded by the fleet's instance count (not
-    # by data volume); filtering the partition columns with it prunes landed files.
-    keys = touched.distinct().collect()
-    if not keys:
-        batch.unpersist()
-        return
-    touched = spark.createDataFrame(keys, touched.schema)
-    dbids = sorted({k.dbid for k in keys})
-    insts = sorted({k.instance_number for k in keys})
-
-    def landed(table):
-        rows = _landed(spark, store, table).filter(
-            F.col("dbid").isin(dbids) & F.col("instance_number").isin(insts))
-        return rows.join(F.broadcast(touched), SERIES, "left_semi")
-    snaps, stats = landed("snapshots"), landed("stat_values")
+    # Written to the store: the instances touched by a batch stay off the driver, and the
+    # filter on their batch lets Spark skip the landed folders of all other instances.
+    keys = [F.coalesce(*[F.col(f"{t}.{c}") for t in INPUTS]).alias(c) for c in SERIES]
+    (batch.select(*keys).distinct().write.mode("overwrite")
+          .parquet(f"{store}/touched/batch={batch_id}"))
+    batch.unpersist()
+    touched = (spark.read.schema(TOUCHED).parquet(f"{store}/touched")
+               .filter(F.col("batch") == batch_id).select(*SERIES))
+
+    snaps, stats = (_landed(spark, store, t).join(touched, SERIES, "left_semi") for t in INPUTS)
     empty = spark.createDataFrame([], SCHEMAS["system_events"])
     h = History(snapshots=snaps, instances=instances, stat_values=stats,
                 system_events=empty, iostat=spark.createDataFrame([], SCHEMAS["iostat_detail"]),
                 sqlstats=spark.createDataFrame([], SCHEMAS["sqlstats"]))
-    rows = cpu.vcpu_usage(h, **params)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # An instance left without rows gets one that holds only its key, which replaces its old rows.
+    rows = touched.join(cpu.vcpu_usage(h, **params), SERIES, "left")
+    (rows.repartition(*SERIES).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*SERIES).parquet(result))
-    batch.unpersist()
 
 
 def start_vcpu_incremental(spark: SparkSession, snapshots_path: str, stat_values_path: str,
                            instances: DataFrame, store: str, result: str, checkpoint: str,
                            as_of: str = "2026-03-31 00:00:00", days: float = 90,
                            uplift: float = 1.1, clean: bool = True,
-                           max_files_per_trigger: int | None = 1, available_now: bool = True):
+                           max_files_per_trigger: int | None = 1000, available_now: bool = True):
     """Start the incremental vCPU query; returns the ``StreamingQuery``."""
     params = dict(as_of=as_of, days=days, uplift=uplift, clean=clean)
     stream = (_tagged_stream(spark, "snapshots", snapshots_path, max_files_per_trigger)
@@ -110,5 +106,5 @@ def read_result(spark: SparkSession, result: str) -> DataFrame:
     """The current vCPU result table, in the vcpu_usage column order."""
     cols = ["dbid", "instance_number", "host_name", "instance_name", "snap_id",
             "end_interval_time", "vcpu"]
-    return (spark.read.parquet(result).select(*cols)  # partition values come back as narrower types
-            .withColumns({"dbid": F.col("dbid").cast("long"), "instance_number": F.col("instance_number").cast("int")}))
+    return (spark.read.schema(RESULT).parquet(result).filter(F.col("snap_id").isNotNull())
+            .select(*cols))

@@ -75,3 +75,27 @@ def test_restart_timeline(spark):
     assert r.prev_last_snapshot_end == datetime(2026, 3, 20, 2, 0)
     assert r.downtime_s == int((starts[1] - datetime(2026, 3, 20, 2, 0)).total_seconds())
     assert r.host_changed and not r.version_changed
+
+
+def test_load_refuses_an_export_that_mixes_databases(spark, sf001, tmp_path):
+    h = History.load(spark, sf001)
+    exports, repo = str(tmp_path / "exports"), str(tmp_path / "repo")
+    for name, df in (("snapshots", h.snapshots), ("stat_values", h.stat_values)):
+        df.withColumn("origin", F.lit("site-a")).write.partitionBy("origin").parquet(f"{exports}/{name}")
+    with pytest.raises(history.MixedExportError):
+        jobs.load_history(spark, sf001, repo_root=repo, exports_root=exports)
+    assert not (tmp_path / "repo").exists()
+
+
+def test_merge_reads_only_its_own_partitions(spark, sf001, tmp_path):
+    h = History.load(spark, sf001)
+    repo = str(tmp_path / "repo")
+    first, last = h.snapshots.agg(F.min("dbid"), F.max("dbid")).first()
+    history.merge_export(spark, {"snapshots": h.snapshots.filter(F.col("dbid") == first)}, repo)
+    # a file that is no Parquet in another database's partition would fail a merge that reads it
+    broken = tmp_path / "repo" / "snapshots" / f"dbid={last}"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_text("made up for this test, not a Parquet file")
+    history.merge_export(spark, {"snapshots": h.snapshots.filter(F.col("dbid") == first)}, repo)
+    stored = spark.read.parquet(f"{repo}/snapshots/dbid={first}")
+    assert stored.count() == h.snapshots.filter(F.col("dbid") == first).select("instance_number", "snap_id").distinct().count()

@@ -27,5 +27,24 @@ def test_pushdown_and_pruning(spark, sf001):
     assert "GreaterThan(begin_interval_time" in plan
 
 
+@pytest.mark.parametrize("name, table", [("counter_deltas", "stat_values"), ("counter_resets", "stat_values"),
+                                         ("wait_class_breakdown", "system_events"),
+                                         ("io_by_function", "iostat_detail"), ("io_by_filetype", "iostat_detail")])
+def test_facts_are_read_once_and_hashed(spark, sf001, name, table):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in fixed}
+    try:
+        for key, value in fixed.items():
+            spark.conf.set(key, value)
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+    assert len(scans) == 1, plan
+    # only the small table of instances, whose names are texts, may be sorted to drop its copies
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "host_name" not in line]
+
+
 def test_reports_never_shuffle(spark, sf001):
     assert "Exchange" not in _plan(reports.report_summary(read_table(spark, sf001, "workload_reports")))

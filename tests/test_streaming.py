@@ -11,6 +11,7 @@ from fleetpulse.sources.tables import read_table
 from fleetpulse.streaming.host_samples import start_ingest
 from fleetpulse.streaming.vcpu_incremental import read_result, start_vcpu_incremental
 
+from .builders import history, hourly_snapshots, stat
 from .conftest import assert_same_rows
 
 
@@ -59,6 +60,25 @@ def test_late_rows_and_restart(spark, sf001, tmp_path):
     assert_same_rows(final, _Rows(expected))
 
 
+def test_late_null_counter_removes_the_stale_row(spark, tmp_path):
+    names = ("DB CPU", "background cpu time")
+    snaps_dir, stats_dir, work = str(tmp_path / "snaps"), str(tmp_path / "stats"), str(tmp_path / "work")
+    snaps = hourly_snapshots([(1, "A", 0), (2, "A", 0), (3, "A", 0)])
+
+    def land_and_run(ids, value):
+        h = history(spark, [s for s in snaps if s["snap_id"] in ids],
+                    [stat(i, n, value(i)) for i in ids for n in names])
+        h.snapshots.write.mode("append").parquet(snaps_dir)
+        h.stat_values.write.mode("append").parquet(stats_dir)
+        start_vcpu_incremental(spark, snaps_dir, stats_dir, history(spark, snaps, []).instances, f"{work}/store",
+                               f"{work}/result", f"{work}/ckpt").awaitTermination()
+        return [(r.snap_id, r.vcpu) for r in read_result(spark, f"{work}/result").collect()]
+
+    assert land_and_run([1, 3], lambda i: i * 1_800_000_000) == [(3, 2.2)]
+    # snapshot 2 arrives late and without values, so no snapshot has a known predecessor any more
+    assert land_and_run([2], lambda i: None) == []
+
+
 def test_host_sample_ingest(spark, tmp_path):
     src = tmp_path / "samples"
     src.mkdir()
