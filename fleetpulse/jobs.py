@@ -9,11 +9,15 @@ to the values the reports are normally run with and can be overridden.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetpulse.plans import billing, cpu, history, io, memory, reports, sqlstats, waits
+from fleetpulse.plans import (billing, cpu, history, io, logs, memory, operations, planning, recovery, reports,
+                              sqlstats, waits)
+from fleetpulse.plans.catalog import Catalog
 from fleetpulse.session import materialize, shared_dir
+from fleetpulse.sources.files import read_metrics_csv
 from fleetpulse.sources.sinks import write_delimited, write_keyed, write_lines
-from fleetpulse.sources.tables import SCHEMAS, Billing, History, read_table
+from fleetpulse.sources.tables import SCHEMAS, Billing, History, read_labelled, read_table
 
 AS_OF = "2026-03-31 00:00:00"
 
@@ -293,6 +297,21 @@ def report_summary(spark, root, extract_path=None):
     return rows
 
 
+def load_reports(spark, root, folder=None, extract_path=None, quarantine_path=None):
+    """Hold every report against the snapshot history. Those that agree go to a pipe-delimited
+    extract; copies and all others to a quarantine table, with the reason. ``folder`` names a
+    folder of report files; without it, the stored reports are taken."""
+    pages = reports.read_reports(spark, folder) if folder else _reports(spark, root)
+    checked = materialize(reports.checked_reports(pages, read_table(spark, root, "snapshots")), "checked_reports")
+    fit = (F.col("status") == "match") & F.col("copy_of").isNull()
+    loaded = reports.report_summary(pages.join(checked.filter(fit), "path", "left_semi"))
+    write_delimited(loaded, extract_path or shared_dir(spark, "report_extract"))
+    reason = F.when(F.col("status") == "match", "copy").otherwise(F.col("status"))
+    (checked.filter(~fit).select("path", reason.alias("reason"), "copy_of")
+     .write.mode("overwrite").parquet(quarantine_path or shared_dir(spark, "report_quarantine")))
+    return checked
+
+
 def report_keys(spark, root):
     return reports.report_keys(_reports(spark, root))
 
@@ -361,6 +380,108 @@ def billing_line_validation(spark, root, quarantine_path=None):
     return billing.billing_line_validation(_b(spark, root))
 
 
+def billing_coverage_findings(spark, root, as_of="2026-03-31"):
+    return billing.billing_coverage_findings(_b(spark, root), as_of)
+
+
+# Planning
+def consolidation_profile(spark, root, chosen=None):
+    """Load by weekday and hour of instances that would share a server. ``chosen`` holds
+    (site, instance_name in lower case); by default a site's hosts share a domain."""
+    h = _h(spark, root)
+    loads = {"vcpu": cpu.vcpu_usage(h), "io_bytes_per_sec": io.io_throughput(h), "redo_bytes_per_sec": io.redo_rate(h)}
+    return planning.consolidation_profile(chosen or planning.site_instances(h.instances), loads)
+
+
+def period_comparison(spark, root, as_of=AS_OF, days=7):
+    return planning.period_comparison(_h(spark, root), as_of, days)
+
+
+def parameter_history(spark, root, exports_root=None):
+    """Settings over time, gathered from one extract per database; see :func:`load_history`."""
+    exports = exports_root or shared_dir(spark, "exports")
+    if exports_root is None:
+        history.write_exports(_h(spark, root), exports)
+    return planning.parameter_history(*[read_labelled(spark, exports, t) for t in ("stat_values", "snapshots")])
+
+
+def tablespace_runway(spark, root):
+    return planning.tablespace_runway(read_table(spark, root, "data_file_usage"))
+
+
+def storage_wait_comparison(spark, root, samples_path=None):
+    """Waits beside file-system latency. The samples are CSV files with a header, where NA
+    means missing; without ``samples_path``, the stored samples are exported so first."""
+    path = samples_path or shared_dir(spark, "nfs_samples")
+    if samples_path is None:
+        read_table(spark, root, "nfs_samples").write.csv(path, header=True, nullValue="NA")
+    return planning.storage_wait_comparison(_h(spark, root), read_metrics_csv(spark, path, SCHEMAS["nfs_samples"]))
+
+
+def recoverable_ranges(spark, root):
+    return recovery.recoverable_ranges(read_table(spark, root, "backup_files"))
+
+
+# Collected lines
+def fleet_error_digest(spark, root):
+    return logs.fleet_error_digest(read_table(spark, root, "collected_lines"))
+
+
+def client_inventory(spark, root):
+    return logs.client_inventory(read_table(spark, root, "collected_lines"))
+
+
+def error_lines(spark, root):
+    return operations.error_lines(Catalog(spark, root).script_lines())
+
+
+def clean_spool(spark, root):
+    return operations.clean_spool(Catalog(spark, root).script_lines(), ["INSTANCE_NAME", "NAME", "TYPE", "VALUE", "VERSION"])
+
+
+def monthly_log_archive(spark, root, out_path=None):
+    """Listener logs as one compressed set per host and month; returns the lines of each set."""
+    out = out_path or shared_dir(spark, "listener_archive")
+    operations.monthly_log_archive(Catalog(spark, root).listener_lines(), out)
+    return spark.read.text(out).groupBy("host", "month").count()
+
+
+# Storage and backups
+def tablespace_alerts(spark, root, pct=85):
+    c = Catalog(spark, root)
+    return operations.tablespace_alerts(c.data_files(), c.free_space(), pct)
+
+
+def tablespace_headroom(spark, root):
+    c = Catalog(spark, root)
+    return operations.tablespace_headroom(c.data_files(), c.segments())
+
+
+def backup_sessions(spark, root):
+    return operations.backup_sessions(Catalog(spark, root).backup_sets())
+
+
+def obsolete_backups(spark, root, as_of=AS_OF, window_days=7, redundancy=2):
+    return operations.obsolete_backups(Catalog(spark, root).backup_sets(), as_of, window_days, redundancy)
+
+
+def overdue_backups(spark, root, as_of=AS_OF, days=7):
+    return operations.overdue_backups(Catalog(spark, root).backup_listing(), as_of, days)
+
+
+def archive_purge_bounds(spark, root, keep=50):
+    c = Catalog(spark, root)
+    return operations.archive_purge_bounds(c.archived_logs(), c.log_resets(), keep)
+
+
+def nfs_summary(spark, root):
+    return operations.nfs_summary(Catalog(spark, root).file_system_samples())
+
+
+def nfs_total_throughput(spark, root):
+    return operations.nfs_total_throughput(Catalog(spark, root).file_system_samples())
+
+
 # Streaming
 def vcpu_usage_incremental(spark, root, as_of=AS_OF, days=90, work_dir=None):
     """Run the incremental vCPU stream over the snapshot and counter files until all

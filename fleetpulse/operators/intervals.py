@@ -85,8 +85,9 @@ def covering_max(segments: DataFrame, periods: DataFrame, key: str,
     """
     source = periods if boundaries is None else boundaries
     idx = boundary_index(source, key, from_col, to_col).select(key, "d", "idx", "n")
-    lo = idx.select(key, F.col("d").alias(from_col), F.col("idx").alias("_i"), "n")
-    hi = idx.select(key, F.col("d").alias(to_col), F.col("idx").alias("_j"))
+    # dealt by key and date, so that the periods of a large key don't all follow it into one task
+    lo = idx.select(key, F.col("d").alias(from_col), F.col("idx").alias("_i"), "n").repartition(key, from_col)
+    hi = idx.select(key, F.col("d").alias(to_col), F.col("idx").alias("_j")).repartition(key, to_col)
     ranged = (periods.filter(F.col(from_col) < F.col(to_col))
               .join(lo, [key, from_col]).join(hi, [key, to_col]))
     blocks = (ranged.select(key, *value_cols,

@@ -49,3 +49,38 @@ def running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, buck
              .withColumn(name, F.when(F.col("_carry").isNull(), inside)
                          .otherwise(F.greatest(inside, F.col("_carry"))))
              .drop("_mb", "_carry"))
+
+
+VALUE_STEPS = 4096
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """Per group, ``q0``, ``q1``, ... : the exact quantiles of ``value``, interpolated linearly.
+
+    Equal values are counted first, then values are counted in steps of a 4096th of their
+    size. The counts tell which steps hold the wanted positions, and only the values of
+    these steps are ordered, so a group with all rows is never sorted or held by one task.
+    """
+    keys = list(keys)
+    step = F.floor(F.signum("_v") * F.log1p(F.abs("_v") * F.lit(1000.0)) * F.lit(VALUE_STEPS)).cast("long")
+    counts = (df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v"))
+              .agg(F.count("*").alias("_n")).withColumn("_step", step))
+    w = Window.partitionBy(*keys).orderBy("_step")
+    steps = (counts.groupBy(*keys, "_step").agg(F.sum("_n").alias("_in"))
+             .withColumn("_before", F.sum("_in").over(w) - F.col("_in"))
+             .withColumn("_all", F.sum("_in").over(Window.partitionBy(*keys))))
+    wanted = []
+    for i, share in enumerate(shares):
+        at = F.lit(float(share)) * (F.col("_all") - 1)
+        for rank, weight in ((F.floor(at), F.floor(at) + 1 - at), (F.floor(at) + 1, at - F.floor(at))):
+            wanted.append(F.struct(F.lit(i).alias("i"), rank.cast("long").alias("rank"), weight.alias("weight")))
+    wanted = F.filter(F.array(*wanted), lambda x: (x["weight"] > 0) & (x["rank"] >= F.col("_before"))
+                      & (x["rank"] < F.col("_before") + F.col("_in")))
+    places = steps.withColumn("_wanted", wanted).filter(F.size("_wanted") > 0).select(*keys, "_step", "_before", "_wanted")
+    inside = Window.partitionBy(*keys, "_step").orderBy("_v")
+    found = (counts.join(places, [*keys, "_step"])
+             .withColumn("_upto", F.sum("_n").over(inside) + F.col("_before"))
+             .withColumn("_w", F.explode("_wanted"))
+             .filter((F.col("_w.rank") < F.col("_upto")) & (F.col("_w.rank") >= F.col("_upto") - F.col("_n"))))
+    part = F.col("_v") * F.col("_w.weight")
+    return found.groupBy(*keys).agg(*[F.sum(F.when(F.col("_w.i") == i, part)).alias(f"q{i}") for i in range(len(shares))])

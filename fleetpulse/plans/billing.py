@@ -17,7 +17,7 @@ The services and tariffs reference tables have a fixed size and are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.intervals import covering_max, elementary_segments
@@ -127,7 +127,7 @@ def assign_attributes(periods: DataFrame) -> DataFrame:
     pricing joins in each branch.
     """
     valid = materialize(valid_periods(periods), "valid_periods")
-    segments = elementary_segments(valid, "stay_id")
+    segments = elementary_segments(valid, "stay_id").repartition("stay_id", "seg_from")
     exact = (valid.join(segments.withColumnRenamed("seg_from", "from_date")
                                 .withColumnRenamed("seg_to", "to_date"),
                         ["stay_id", "from_date", "to_date"]))
@@ -152,7 +152,7 @@ def flatten_history(assigned: DataFrame, as_of: str = "2026-03-31 00:00:00") ->
     """
     stamp = F.lit(as_of).cast("timestamp_ntz")
     latest = (assigned.groupBy("stay_id").agg(F.max("from_date").alias("from_date"))
-              .withColumn("_last", F.lit(1)))
+              .withColumn("_last", F.lit(1)).repartition("stay_id", "from_date"))
     return (assigned.join(latest, ["stay_id", "from_date"], "left")
             .select("stay_id", "tariff_id", "service_id", "from_date", "to_date",
                     "tariff_amount",
@@ -169,6 +169,37 @@ def write_history(history: DataFrame, path: str) -> None:
     history.write.mode("overwrite").parquet(path)
 
 
+def billing_coverage_findings(b: Billing, as_of: str = "2026-03-31") -> DataFrame:
+    """Per stay, the runs of days that no accommodation line bills, or that several do.
+
+    Lines become steps up and down on a date, added up per stay and date before any
+    window, so a stay with very many lines costs no more than its days.
+    """
+    key = "source_stay_id"
+    stays = (b.stays.filter(F.col("from_date").isNotNull() & (F.coalesce("stay_type", F.lit(1)) != 0))
+             .select(key, F.col("from_date").alias("begin"), F.least(F.coalesce("to_date", _d(as_of)), _d(as_of)).alias("end"))
+             .filter(F.col("begin") < F.col("end")))
+    lines = (b.services_lines.filter(F.col("kind") == ACCOMMODATION).distinct()
+             .select(key, F.coalesce("from_date", _d(LOW_DATE)).alias("f"), F.coalesce("to_date", _d(HIGH_DATE)).alias("t"))
+             .filter(F.col("f") < F.col("t")).join(stays, key)
+             .select(key, F.greatest("f", "begin").alias("f"), F.least("t", "end").alias("t"))
+             .filter(F.col("f") < F.col("t")))
+    steps = (stays.select(key, F.struct(F.col("begin").alias("day"), F.lit(0).alias("step")).alias("s"))
+             .unionByName(lines.select(key, F.explode(F.array(
+                 F.struct(F.col("f").alias("day"), F.lit(1).alias("step")),
+                 F.struct(F.col("t").alias("day"), F.lit(-1).alias("step")))).alias("s")))
+             .groupBy(key, F.col("s.day").alias("day")).agg(F.sum("s.step").alias("step")))
+    w = Window.partitionBy(key).orderBy("day")
+    found = F.when(F.col("n") == 0, "unbilled").when(F.col("n") > 1, "multiple").otherwise("billed")
+    changes = (steps.withColumn("n", F.sum("step").over(w)).withColumn("finding", found)
+               .withColumn("before", F.lag("finding").over(w))
+               .filter(F.col("before").isNull() | (F.col("before") != F.col("finding"))))
+    return (changes.withColumn("next", F.lead("day").over(w)).join(stays, key)
+            .select(key, "finding", F.col("day").alias("period_from"), F.coalesce("next", "end").alias("period_to"))
+            .filter((F.col("finding") != "billed") & (F.col("period_from") < F.col("period_to")))
+            .withColumn("days", F.date_diff("period_to", "period_from")))
+
+
 LINE_ISSUES = ["no_stay", "missing_date", "reversed", "empty", "unknown_service",
                "unknown_tariff", "ok"]
 

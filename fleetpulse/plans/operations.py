@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import round_ratio
 from fleetpulse.functions.timefn import elapsed_seconds, ntz, text_part
-from fleetpulse.operators.ranking import bucketed_row_number
+from fleetpulse.operators.ranking import bucketed_row_number, exact_quantiles
 
 MIB = 1_048_576
 GIB = 1_073_741_824
@@ -70,12 +70,11 @@ def backup_sessions(backup_set: DataFrame) -> DataFrame:
     """Per backup session, type and level (archive-log sets excluded): input and output
     GiB, first start and last completion."""
     b = backup_set.filter(F.col("backup_type") != "L")
-    g = (b.groupBy("db_name", "session_recid", "session_stamp", "backup_type", "incremental_level")
+    g = (b.groupBy("db_name", "session_id", "backup_type", "incremental_level")
           .agg(F.sum("original_input_bytes").alias("_in"), F.sum("output_bytes").alias("_out"),
                F.min("start_time").alias("start_time"),
                F.max("completion_time").alias("completion_time")))
-    return g.select("db_name", "session_recid", "session_stamp", "backup_type",
-                    "incremental_level",
+    return g.select("db_name", "session_id", "backup_type", "incremental_level",
                     round_ratio(F.col("_in"), F.lit(GIB), 2).alias("input_gib"),
                     round_ratio(F.col("_out"), F.lit(GIB), 2).alias("output_gib"),
                     "start_time", "completion_time")
@@ -254,11 +253,11 @@ def error_lines(lines: DataFrame, marker: str = "ORA-") -> DataFrame:
 def clean_spool(lines: DataFrame, headings: list[str], keep_prefix: str | None = None) -> DataFrame:
     """Drop header, blank and quoted lines from spooled output; optionally keep only
     lines starting with ``keep_prefix``. A header is a line of column ``headings`` and
-    nothing else."""
+    nothing else, a rule, or a banner between dashes."""
     body = F.trim(F.col("line"))
     out = lines.filter((body != "") & ~body.startswith("'") & ~body.startswith('"')
                        & (F.size(F.array_except(F.split(body, r"\s+"), F.array(*map(F.lit, headings)))) > 0)
-                       & ~body.rlike(r"^-+(\s+-+)*$") & ~F.upper(body).startswith("SQL>"))
+                       & ~body.rlike(r"^-+(.*\s-+)?$") & ~F.upper(body).startswith("SQL>"))
     if keep_prefix is not None:
         out = out.filter(body.startswith(keep_prefix))
     return out
@@ -302,30 +301,35 @@ def inventory_lines(inventory: DataFrame, sep: str = ";") -> DataFrame:
 
 
 # File-system samples
+def _summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Min, quartiles, mean, max and missing count of ``value``, however large a group is."""
+    q = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75])
+    return (df.groupBy(*keys).agg(F.min(value).alias("min"), F.avg(value).alias("mean"), F.max(value).alias("max"),
+                                  F.count_if(F.col(value).isNull()).alias("n_missing"))
+            .join(q, keys, "left")
+            .select(*keys, "min", F.col("q0").alias("q1"), F.col("q1").alias("median"), "mean", F.col("q2").alias("q3"),
+                    "max", "n_missing"))
+
+
 def nfs_summary(samples: DataFrame) -> DataFrame:
-    """Min, quartiles, mean, max and missing count of read and write latency and of
+    """Min, quartiles, mean, max and missing count of read and write latency (ms) and of
     read throughput (kB/s)."""
-    from fleetpulse.plans.cpu import five_number_summary
-    lat = five_number_summary(samples, ["type"], "avg_exe_ms").withColumn("measure",
-                                                                          F.lit("avg_exe_ms"))
-    thr = (five_number_summary(samples.filter(F.col("type") == "read"), ["type"], "kB_s")
-           .withColumn("measure", F.lit("kB_s")))
-    return lat.unionByName(thr)
+    latency = _summary(samples, ["type"], "avg_exe_ms").withColumn("measure", F.lit("avg_exe_ms"))
+    throughput = _summary(samples.filter(F.col("type") == "read"), ["type"], "kb_s").withColumn("measure", F.lit("kb_s"))
+    return latency.unionByName(throughput)
 
 
 def nfs_total_throughput(samples: DataFrame) -> DataFrame:
     """Pair the n-th read and write samples of each source (by sample order), add their
     op/s x kB/op, and summarise the totals per source. Positions are computed per
     bucket of sample numbers, so a source with most of the samples is still spread."""
-    from fleetpulse.plans.cpu import five_number_summary
     n = bucketed_row_number(samples, ["source", "type"], "seq",
                             F.floor(F.col("seq") / F.lit(4096)).cast("long"))
-    rd = n.filter(F.col("type") == "read").select("source", "n", (F.col("op_s") * F.col("kB_op"))
-                                                  .alias("r"))
-    wr = n.filter(F.col("type") == "write").select("source", "n", (F.col("op_s") * F.col("kB_op"))
-                                                   .alias("w"))
+    throughput = F.col("op_s") * F.col("kb_op")
+    rd = n.filter(F.col("type") == "read").select("source", "n", throughput.alias("r"))
+    wr = n.filter(F.col("type") == "write").select("source", "n", throughput.alias("w"))
     total = rd.join(wr, ["source", "n"]).select("source", (F.col("r") + F.col("w")).alias("total"))
-    return five_number_summary(total, ["source"], "total")
+    return _summary(total, ["source"], "total")
 
 
 # Remote history

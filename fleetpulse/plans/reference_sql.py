@@ -20,7 +20,9 @@ _PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo
           "wait_event_deltas", "io_weekly_profile", "write_weekly_profile",
           "redo_weekly_profile", "sql_io_profile", "os_cpu_counters", "version_inventory",
           "peak_logical_reads", "purge_snapshots", "report_keys", "io_by_filetype",
-          "load_history"]
+          "load_history", "fleet_error_digest", "client_inventory", "tablespace_runway",
+          "parameter_history", "period_comparison", "billing_coverage_findings",
+          "storage_wait_comparison", "recoverable_ranges"]
 # Statements that read the results of other queries, in the order they are defined as CTEs.
 _BUILT_ON = {"elementary_intervals": ["priced_periods"],
              "assign_attributes": ["priced_periods"],
@@ -29,6 +31,7 @@ _BUILT_ON = {"elementary_intervals": ["priced_periods"],
              "cpu_trend": ["vcpu_usage"],
              "vcpu_summary": ["db_cpu_rate"],
              "io_series": ["io_throughput"],
+             "consolidation_profile": ["vcpu_usage", "io_throughput", "redo_rate"],
              "fleet_capacity_report": ["vcpu_usage", "io_throughput", "peak_pga",
                                        "memory_settings"]}
 

@@ -11,9 +11,14 @@ extraction scales linearly with the number of files.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.timefn import elapsed_seconds
+
 ROW_PATTERN = r"(?s)<tr[^>]*>(.*?)</tr>"
 CELL_PATTERN = r"(?s)<t[hd][^>]*>(.*?)</t[hd]>"
 END_MARKER = "Tablespace IO Stats"
@@ -181,6 +186,7 @@ def extract_fields(reports: DataFrame) -> DataFrame:
     cols = [
         F.col("path"), key.alias("report_key"),
         _under(db_h, db_d, "DB Name").alias("db_name"),
+        _try_cast(_under(db_h, db_d, "DB Id"), "bigint").alias("dbid"),
         _try_cast(_under(db_h, db_d, "Inst num"), "int").alias("inst_num"),
         _under(db_h, db_d, "Startup Time").alias("startup_time"),
         host_field("Host Name").alias("host_name"), host_field("Platform").alias("platform"),
@@ -223,35 +229,36 @@ def classify_sections(reports: DataFrame) -> DataFrame:
                      F.col("s.label").alias("section")))
 
 
+def _with_section(reports: DataFrame, section: str, *columns: str) -> DataFrame:
+    """Fields of the reports that have a section. The row is unfolded from an array, as a
+    filter would move below the parser and make it run twice."""
+    row = F.when(F.col(f"has_{section}"), F.array(F.struct(*columns)))
+    return extract_fields(reports).select("path", F.explode(row).alias("r")).select("path", "r.*")
+
+
 def report_database(reports: DataFrame) -> DataFrame:
-    f = extract_fields(reports)
-    return f.filter("has_database").select("path", "db_name", "inst_num", "startup_time")
+    return _with_section(reports, "database", "db_name", "inst_num", "startup_time")
 
 
 def report_host(reports: DataFrame) -> DataFrame:
-    f = extract_fields(reports)
-    return f.filter("has_host").select("path", "host_name", "platform", "cpus", "cores", "sockets")
+    return _with_section(reports, "host", "host_name", "platform", "cpus", "cores", "sockets")
 
 
 def report_snapshots(reports: DataFrame) -> DataFrame:
-    f = extract_fields(reports)
-    return f.filter("has_snapshot").select("path", "begin_snap", "begin_time", "end_snap",
-                                           "end_time", "elapsed_min", "db_time_min")
+    return _with_section(reports, "snapshot", "begin_snap", "begin_time", "end_snap", "end_time", "elapsed_min",
+                         "db_time_min")
 
 
 def report_memory(reports: DataFrame) -> DataFrame:
-    f = extract_fields(reports)
-    return f.filter("has_memory").select("path", "sga_use_mb", "pga_use_mb")
+    return _with_section(reports, "memory", "sga_use_mb", "pga_use_mb")
 
 
 def report_activity(reports: DataFrame) -> DataFrame:
-    f = extract_fields(reports)
-    return f.filter("has_activity").select("path", *ACTIVITY_NAMES)
+    return _with_section(reports, "activity", *ACTIVITY_NAMES)
 
 
 def report_storage_offload(reports: DataFrame) -> DataFrame:
-    f = extract_fields(reports)
-    return f.filter("has_activity").select("path", *OFFLOAD_NAMES)
+    return _with_section(reports, "activity", *OFFLOAD_NAMES)
 
 
 SUMMARY_COLUMNS = ["path", "report_key", "db_name", "inst_num", "startup_time", "host_name",
@@ -267,3 +274,31 @@ def report_summary(reports: DataFrame) -> DataFrame:
     f = extract_fields(reports)
     missing = F.concat_ws(",", *[F.when(~F.col(f"has_{s}"), F.lit(s)) for s in SECTIONS])
     return f.select(*SUMMARY_COLUMNS, missing.alias("missing_sections"))
+
+
+def checked_reports(reports: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each report held against the snapshot history: its status, and of which report it is a copy.
+
+    Copies are found by a digest of the whole page. A report is fit for loading when
+    its status is 'match' and it is no copy.
+    """
+    pages = html_reports(reports).select("path", F.sha2("html", 256).alias("digest"))
+    firsts = pages.groupBy("digest").agg(F.min("path").alias("first"))
+    copies = pages.join(firsts, "digest").select("path", F.when(F.col("first") != F.col("path"), F.col("first")).alias("copy_of"))
+    f = extract_fields(reports).select("path", "dbid", "inst_num", "begin_snap", "end_snap", "elapsed_min")
+    series = [F.col("dbid"), F.col("instance_number").alias("inst_num")]
+    ends = snapshots.groupBy("dbid", "instance_number", "snap_id").agg(F.max("end_interval_time").alias("at"))
+    known = snapshots.select(*series).distinct().withColumn("known", F.lit(True))
+
+    def at(snap: str, name: str) -> DataFrame:
+        return ends.select(*series, F.col("snap_id").alias(snap), F.col("at").alias(name))
+    held = (f.join(known, ["dbid", "inst_num"], "left")
+            .join(at("begin_snap", "began"), ["dbid", "inst_num", "begin_snap"], "left")
+            .join(at("end_snap", "ended"), ["dbid", "inst_num", "end_snap"], "left")
+            .withColumn("history_min", elapsed_seconds("began", "ended") / F.lit(60.0)))
+    missing = [F.col(c).isNull() for c in ("dbid", "inst_num", "begin_snap", "end_snap", "elapsed_min")]
+    status = (F.when(reduce(or_, missing), "incomplete").when(F.col("known").isNull(), "unknown_instance")
+              .when(F.col("history_min").isNull(), "unknown_snapshot")
+              .when(F.abs(F.col("elapsed_min") - F.col("history_min")) > 0.01, "differs").otherwise("match"))
+    return held.join(copies, "path").select("path", "dbid", "inst_num", "begin_snap", "end_snap", "elapsed_min",
+                                            "history_min", "copy_of", status.alias("status"))

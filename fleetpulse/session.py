@@ -43,13 +43,15 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     Jobs that must write intermediate tables (a merged repository, a rewritten
     history) put them under ``spark.checkpoint.dir``, or, where that is unset,
     under the session's table warehouse (``spark.sql.warehouse.dir``); never in
-    a machine-local temporary folder.
+    a machine-local folder: a cluster without shared storage for them is refused.
     """
     import uuid
 
-    base = (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        if base.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{base} is a folder of one machine: set spark.checkpoint.dir to shared storage")
     return f"{base.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex}"
 
 

@@ -80,6 +80,24 @@ SCHEMAS: dict[str, T.StructType] = {
     "tariffs": _schema(
         ("tariff_id", T.LongType()), ("site_id", T.LongType()), ("service_code", T.StringType()),
         ("from_date", T.DateType()), ("to_date", T.DateType())),
+    "backup_files": _schema(
+        ("file_id", T.LongType()), ("session_id", T.LongType()), ("dbid", T.LongType()),
+        ("thread", T.IntegerType()), ("file_type", T.StringType()),
+        ("incremental_level", T.IntegerType()), ("start_time", TS), ("end_time", TS),
+        ("status", T.StringType()), ("input_bytes", T.LongType()), ("output_bytes", T.LongType()),
+        ("file_name", T.StringType()), ("sequence", T.LongType()), ("resetlogs_time", TS),
+        ("applied", T.StringType())),
+    "data_file_usage": _schema(
+        ("dbid", T.LongType()), ("tablespace_name", T.StringType()), ("file_id", T.IntegerType()),
+        ("sampled_on", T.DateType()), ("bytes", T.LongType()), ("free_bytes", T.LongType()),
+        ("max_bytes", T.LongType())),
+    "nfs_samples": _schema(
+        ("host_name", T.StringType()), ("mount_point", T.StringType()), ("sampled_at", TS),
+        ("type", T.StringType()),
+        *[(name, T.DoubleType()) for name in ("op_s", "kb_s", "kb_op", "avg_rtt_ms", "avg_exe_ms")]),
+    "collected_lines": _schema(
+        ("run_id", T.LongType()), ("kind", T.StringType()), ("source", T.StringType()),
+        ("collected_at", TS), ("line_no", T.IntegerType()), ("line", T.StringType())),
 }
 
 # Natural keys: rows equal on these columns are copies of one another.

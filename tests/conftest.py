@@ -9,7 +9,7 @@ from fleetpulse.session import build_session
 
 TABLES = ["snapshots", "db_instances", "stat_values", "system_events", "iostat_detail",
           "sqlstats", "workload_reports", "stays", "stay_services", "stay_overrides",
-          "services", "tariffs"]
+          "services", "tariffs", "backup_files", "data_file_usage", "nfs_samples", "collected_lines"]
 
 
 @pytest.fixture(scope="session")

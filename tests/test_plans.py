@@ -1,10 +1,12 @@
 """Plan checks: no Python UDFs or cartesian products, filters and pruning reach the scan."""
 
+import re
+
 import pytest
 
 from fleetpulse import jobs
-from fleetpulse.plans import cpu, reports
-from fleetpulse.sources.tables import History, read_table
+from fleetpulse.plans import billing, cpu, reports
+from fleetpulse.sources.tables import Billing, History, read_table
 
 
 def _plan(df) -> str:
@@ -46,5 +48,27 @@ def test_facts_are_read_once_and_hashed(spark, sf001, name, table):
     assert not [line for line in plan.splitlines() if "SortAggregate" in line and "host_name" not in line]
 
 
+def test_large_stays_are_never_dealt_by_stay_alone(spark, sf001):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in fixed}
+    try:
+        for key, value in fixed.items():
+            spark.conf.set(key, value)
+        b = Billing.load(spark, sf001)
+        plan = _plan(billing.flatten_history(billing.assign_attributes(billing.priced_periods(b)))).splitlines()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    by_stay = [i for i, line in enumerate(plan) if re.search(r"Exchange hashpartitioning\(stay_id#\d+L, \d+\)", line)]
+    # only rows that were combined before, one per stay or per stay and date, may meet on the stay
+    assert by_stay and all("HashAggregate(keys=[stay_id" in plan[i + 1] for i in by_stay), [plan[i:i + 2] for i in by_stay]
+
+
+def test_report_sections_parse_once(spark, sf001):
+    plan = _plan(reports.report_database(read_table(spark, sf001, "workload_reports")))
+    assert "has_database" not in "".join(line for line in plan.splitlines() if "Filter" in line)
+    assert sum("Filter" in line and "regexp_extract_all" in line for line in plan.splitlines()) == 0
+
+
 def test_reports_never_shuffle(spark, sf001):
     assert "Exchange" not in _plan(reports.report_summary(read_table(spark, sf001, "workload_reports")))
