@@ -60,8 +60,9 @@ def test_large_stays_are_never_dealt_by_stay_alone(spark, sf001):
         for key, value in before.items():
             spark.conf.set(key, value)
     by_stay = [i for i, line in enumerate(plan) if re.search(r"Exchange hashpartitioning\(stay_id#\d+L, \d+\)", line)]
-    # only rows that were combined before, one per stay or per stay and date, may meet on the stay
-    assert by_stay and all("HashAggregate(keys=[stay_id" in plan[i + 1] for i in by_stay), [plan[i:i + 2] for i in by_stay]
+    # only combined rows (distinct dates, blocks of dates) and segments between dates may meet on the stay
+    combined = re.compile(r"Aggregate\(keys?=\[stay_id|next_d#\d+ AS seg_to")
+    assert by_stay and all(combined.search(plan[i + 1]) for i in by_stay), [plan[i:i + 2] for i in by_stay]
 
 
 def test_report_sections_parse_once(spark, sf001):
