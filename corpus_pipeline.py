@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.exact import without_copies
 from fleetpulse.llm.jobs import vocabulary
-from fleetpulse.llm.language import UNKNOWN, fit_language_model, identify_language
+from fleetpulse.llm.language import fit_language_model, has_letter, identify_language
 from fleetpulse.llm.mixing import mixed_documents
 from fleetpulse.llm.packing import pack_sequences
 from fleetpulse.llm.simhash import without_near_duplicates
@@ -20,11 +20,17 @@ def small_batches(spark: SparkSession) -> None:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text has no language; a missing ``lang`` becomes the predicted one."""
+    """Drop documents whose text has no letter; a missing ``lang`` becomes the predicted one.
+
+    Without labelled documents to learn from, a missing ``lang`` stays missing.
+    """
     small_batches(spark)
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.filter(has_letter(F.col("text")))
     found = unused_name(docs, "found")
-    judged = docs.withColumn(found, identify_language(docs, fit_language_model(docs)))
-    return (judged.filter(F.col(found)["lang_pred"] != UNKNOWN)
+    judged = docs.withColumn(found, identify_language(docs, model))
+    return (judged.filter(F.col(found)["score"] > 0)
             .withColumn("lang", F.coalesce("lang", F.col(found)["lang_pred"])).select(*docs.columns))
 
 

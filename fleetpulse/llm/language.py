@@ -83,6 +83,14 @@ class LanguageModel:
         return pd.DataFrame({"lang_pred": best, "score": score})
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, so that its language can be told."""
+    @pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(letters(t)) >= 3 for t in texts], dtype=bool)
+    return found(text)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, which training never reads; a null id is held out as well."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
