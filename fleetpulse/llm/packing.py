@@ -31,23 +31,24 @@ class WordEncoder:
     """Token ids of whole texts, each distinct word of a batch encoded once.
 
     Reads a byte-level BPE vocabulary in the ``tokenizers`` JSON format and gives the ids
-    that library gives without special tokens. A single space between two other
-    characters always begins a new split, so texts are cut there, the distinct words are
-    encoded, and the ids are put together again.
+    that library gives when it adds no special tokens of its own. A single space between two
+    other characters always begins a new split, so texts are cut there, the distinct words are
+    encoded, and the ids are put together again. The vocabulary's added tokens get their own
+    ids wherever they occur; texts that hold one are encoded whole.
     """
 
     def __init__(self, vocabulary: bytes):
         import tiktoken
 
         model = json.loads(vocabulary)
-        special = {t["id"] for t in model["added_tokens"]}
+        self.added = {t["content"]: t["id"] for t in model["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = (b for b in range(256) if b not in set(printable))
         byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
         ranks = {bytes(map(byte_of.__getitem__, word)): i
-                 for word, i in model["model"]["vocab"].items() if i not in special}
-        self.encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks,
-                                        special_tokens={}).encode_ordinary
+                 for word, i in model["model"]["vocab"].items() if i not in self.added.values()}
+        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
+        self.encode = self.encoding.encode_ordinary
         self.newline = self.encode("\n")[0]
 
     def words(self, words: list[str], lead: str) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +65,10 @@ class WordEncoder:
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text begins in them (and the end)."""
         texts = pc.fill_null(texts, "")
-        whole = pc.or_(pc.match_substring_regex(texts, UNEVEN), pc.equal(texts, "")).to_numpy(False)
+        whole = pc.or_(pc.match_substring_regex(texts, UNEVEN), pc.equal(texts, ""))
+        for token in self.added:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        whole = whole.to_numpy(False)
         cut = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
         firsts = np.zeros(len(cut.flatten()), bool)
         begin = np.append(np.cumsum([0, *pc.list_value_length(cut).to_numpy()[:-1]]), 0)[:len(cut)].astype(np.int64)
@@ -75,7 +79,7 @@ class WordEncoder:
             codes[chosen] = coded.indices.to_numpy() + offset
             offset += len(coded.dictionary)
             parts.append(self.words(coded.dictionary.to_pylist(), lead))
-        rest = [np.array(self.encode(t), np.uint32) for t in texts.filter(pa.array(whole)).to_pylist()]
+        rest = [np.array(self.encoding.encode(t, allowed_special="all"), np.uint32) for t in texts.filter(pa.array(whole)).to_pylist()]
         ids = np.concatenate([p[0] for p in parts] + rest)
         length = np.concatenate([p[1] for p in parts] + [np.fromiter(map(len, rest), np.int64, len(rest))]).astype(np.int64)
         at = np.cumsum(length) - length

@@ -8,14 +8,13 @@ from fleetpulse.llm.jobs import vocabulary
 from fleetpulse.llm.packing import WordEncoder, hilbert_key, pack_sequences
 
 TEXTS = ["", " ", "a", " a", "a b", "a  b", "a \n b", "x\ty z ", "don't  stop\n\nnow", "é è ç", "tab\t", "\n\tx y",
-         "12 345 ... !? the The", "a\x1cb c \x0b d", "line one\nline two and\nthree", "<|endoftext|> <| a"]
+         "12 345 ... !? the The", "a\x1cb c \x0b d", "line one\nline two and\nthree", "<|endoftext|> <| a", "<|endoftext|>",
+         "one <|endoftext|>two  <|endoftext|><|endoftext|>\n three <|endoftext"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_the_tokenizers_library(tokenizer, documents):
