@@ -12,6 +12,7 @@ from fleetpulse.llm.store import stored, unused_name
 GOLDEN = 0.6180339887498949
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 1 << 20
+SOURCE_SLOTS = 1024
 CELLS = 4096
 
 
@@ -56,28 +57,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
             .select("source", "place", "source_size", "target"))
 
 
-def slot_schedule(targets: DataFrame, block: int) -> DataFrame:
+def slot_schedule(targets: DataFrame) -> DataFrame:
     """Which block of which source comes at each place of the mix.
 
     Slot ``t`` has the point ``frac(t * golden ratio)``; these points fill the unit
-    interval evenly from the first on, so mapping them through the cumulative targets
+    interval evenly from the first on, so mapping them through the cumulative slots
     gives each source its share in every stretch of the mix. Slots are ranked per
     source; rank ``r`` is block ``r mod blocks`` of pass ``r div blocks`` over the
     source's shuffled words. The points and the sources' intervals meet in cells of the unit
-    interval, an equality join.
+    interval, an equality join. A source with smaller blocks has as many more slots.
 
     Returns ``slot, place, block_no, pass``.
     """
     everything = Window.partitionBy()
     running = Window.orderBy("place")
-    ends = (targets.filter("target > 0")
-            .withColumn("total", F.sum("target").over(everything))
-            .withColumn("high", F.sum("target").over(running) / F.col("total"))
+    ends = (targets.filter("target > 0").withColumn("slots", F.col("target") / F.col("block"))
+            .withColumn("total", F.sum("slots").over(everything))
+            .withColumn("high", F.sum("slots").over(running) / F.col("total"))
             .withColumn("low", F.coalesce(F.lag("high").over(running), F.lit(0.0)))
-            .withColumn("blocks", F.ceil(F.col("source_size") / block)))
+            .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block"))))
     intervals = ends.withColumn("cell", F.explode(F.sequence(
         F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1)))))
-    count = targets.agg(F.ceil(F.sum("target") / block).alias("slots")).first().slots or 0
+    count = targets.agg(F.ceil(F.sum(F.col("target") / F.col("block"))).alias("slots")).first().slots or 0
     points = (targets.sparkSession.range(count).withColumnRenamed("id", "slot")
               .withColumn("point", F.col("slot") * F.lit(GOLDEN) % 1)
               .withColumn("cell", F.floor(F.col("point") * CELLS)))
@@ -112,11 +113,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     """Mix the sources of ``docs`` (``doc_id, text, source``) to target weights.
 
     Returns two tables. ``documents`` has one row per row of ``docs``: ``doc_id,
-    text_key, source, size, source_size, target, place, start``. ``pieces`` is the mix:
+    text_key, source, size, source_size, target, block, place, start``. ``pieces`` is the mix:
     ``slot`` (its order), ``place`` and ``start`` (which name the document), ``words``
     taken from the document there, ``first`` (whether they begin it), ``pass``. Blocks
-    hold equally many words, 1/``slots`` of the mix each and 16 at least, so the schedule
-    stays small whatever the size of the corpus. No block is begun once its source has been
+    hold 1/``slots`` of the mix each and 16 words at least, so the schedule stays small
+    whatever the size of the corpus. Small sources have smaller blocks, ``SOURCE_SLOTS`` to
+    their target or single words, so they come as near to it as large ones. No block is begun once its source has been
     taken ``most`` times. Null and empty texts have size 0 and no piece;
     a null source is a source of its own; an empty table gives empty tables. Equal input
     gives an equal mix.
@@ -126,15 +128,17 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(by_source, weights, share, most), "targets")
     total = targets.agg(F.sum("target").alias("words")).first().words or 0
-    block = max(16, round(total / slots))
+    block = F.least(F.lit(max(16, round(total / slots))), F.floor(F.col("target") / SOURCE_SLOTS))
+    targets = targets.withColumn("block", F.greatest(block, F.lit(1)).cast("long"))
     known = sizes.join(F.broadcast(targets) if targets.count() <= 10_000 else targets,
                        sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     documents = stored(shuffled_positions(known), "positions")
-    passes = (slot_schedule(targets, block).join(targets.select("place", "source_size"), "place")
+    block = F.col("block")
+    passes = (slot_schedule(targets).join(targets.select("place", "source_size", "block"), "place")
               .filter(F.col("pass") * F.col("source_size") + F.col("block_no") * block
-                      < F.col("source_size") * most).drop("source_size"))
+                      < F.col("source_size") * most).drop("source_size", "block"))
     spread = (documents.filter("size > 0")
-              .select("place", "start", "size", F.explode(F.sequence(
+              .select("place", "start", "size", "block", F.explode(F.sequence(
                   F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
               )).alias("block_no")))
     low = F.greatest("start", F.col("block_no") * block)

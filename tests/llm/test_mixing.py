@@ -66,3 +66,15 @@ def test_whole_documents_and_odd_rows(make_docs, odd_rows):
     rows = taken_words(odd_rows).collect()
     assert len(rows) == odd_rows.count() and all(r.taken <= 2 * r.size for r in rows)
     assert taken_words(make_docs([])).count() == mixed_documents(make_docs([])).count() == 0
+
+
+def test_a_small_source_meets_its_target_beside_a_large_one(make_docs):
+    large = [(n, "word " * 1000, None, "large") for n in range(300)]
+    small = [(1000 + n, "word " * 100, None, "small") for n in range(30)]
+    tiny = [(2000, "word " * 10, None, "tiny")]
+    taken, target = defaultdict(int), {}
+    for r in taken_words(make_docs(large + small + tiny), slots=64).collect():
+        taken[r.source_size] += r.taken
+        target[r.source_size] = r.target
+    assert target[3000] == 6000 and taken[3000] == pytest.approx(6000, rel=0.01)
+    assert target[10] == 20 and taken[10] == pytest.approx(20, abs=3)
