@@ -13,6 +13,7 @@ from fleetpulse.llm.language import predict_languages
 from fleetpulse.llm.mixing import taken_words
 from fleetpulse.llm.packing import pack_sequences
 from fleetpulse.llm.passages import shared_passages
+from fleetpulse.llm.quality import judge_quality
 from fleetpulse.llm.simhash import near_duplicates
 from fleetpulse.llm.toxicity import grade_toxicity
 from fleetpulse.llm.urls import judge_urls
@@ -75,3 +76,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Severity of every document, learned from the labelled ones."""
     labels = _table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
     return grade_toxicity(_table(spark, root, "documents"), labels)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality figures of every document, and whether it is kept."""
+    return judge_quality(_table(spark, root, "documents"))
