@@ -14,6 +14,7 @@ from fleetpulse.llm.mixing import taken_words
 from fleetpulse.llm.packing import pack_sequences
 from fleetpulse.llm.passages import shared_passages
 from fleetpulse.llm.quality import judge_quality
+from fleetpulse.llm.search import search_documents
 from fleetpulse.llm.simhash import near_duplicates
 from fleetpulse.llm.toxicity import grade_toxicity
 from fleetpulse.llm.urls import judge_urls
@@ -81,3 +82,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality figures of every document, and whether it is kept."""
     return judge_quality(_table(spark, root, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
