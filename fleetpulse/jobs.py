@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.plans import (billing, cpu, history, io, logs, memory, operations, planning, recovery, reports,
-                              sqlstats, waits)
+from fleetpulse.plans import (backup_load, billing, cpu, history, io, logs, memory, operations, planning, range_purge,
+                              recovery, reports, sqlstats, waits)
 from fleetpulse.plans.catalog import Catalog
 from fleetpulse.session import materialize, shared_dir
 from fleetpulse.sources.files import read_metrics_csv
 from fleetpulse.sources.sinks import write_delimited, write_keyed, write_lines
 from fleetpulse.sources.tables import SCHEMAS, Billing, History, read_labelled, read_table
+from fleetpulse.sources.versions import VersionedTables
 
 AS_OF = "2026-03-31 00:00:00"
 
@@ -275,6 +276,17 @@ def purge_snapshots(spark, root, as_of=AS_OF, retention_days=8, out_root=None):
     return history.purge_snapshots(h, as_of, retention_days)
 
 
+def purge_snapshot_range(spark, root, ranges=None, store_root=None):
+    """Remove snapshot ranges (``dbid, low, high``) from all history tables at once, and count what went.
+
+    ``store_root`` names a store made by an earlier run; without it, the tables of ``root`` are stored
+    anew first. By default the snapshots of 2026-03-30 go."""
+    store = VersionedTables(spark, store_root or shared_dir(spark, "versioned_history"))
+    if store.latest()[1] is None:
+        range_purge.import_history(store, history.tables(_h(spark, root)))
+    return range_purge.purge_ranges(store, ranges or range_purge.ranges_of_day(store.read("snapshots"), "2026-03-30"))
+
+
 def load_history(spark, root, repo_root=None, exports_root=None):
     """Merge the exports of all databases into a central repository, and once more, which
     adds nothing; returns the repository's counter rows. ``exports_root`` names a folder of
@@ -469,6 +481,13 @@ def overdue_backups(spark, root, as_of=AS_OF, days=7):
     return operations.overdue_backups(Catalog(spark, root).backup_listing(), as_of, days)
 
 
+def backup_load_impact(spark, root, hours_before=6):
+    """What each backup run cost the instances of its database, against the hours before."""
+    h = _h(spark, root)
+    return backup_load.backup_load_impact(read_table(spark, root, "backup_files"), h.snapshots, cpu.vcpu_usage(h),
+                                          io.io_throughput(h), hours_before)
+
+
 def archive_purge_bounds(spark, root, keep=50):
     c = Catalog(spark, root)
     return operations.archive_purge_bounds(c.archived_logs(), c.log_resets(), keep)

@@ -103,3 +103,27 @@ def covering_max(segments: DataFrame, periods: DataFrame, key: str,
     joined = seg.join(blocks, [key, "level", "block"], "left")
     return (joined.groupBy(key, "seg_from", "seg_to")
                   .agg(*[F.max(c).alias(c) for c in value_cols]))
+
+
+MINUTE_US = 60_000_000
+
+
+def points_in_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, low: str, high: str,
+                        unit: int = MINUTE_US) -> DataFrame:
+    """Every pair of a point and an interval of the same ``keys`` with ``low <= at < high``.
+
+    ``at``, ``low`` and ``high`` are whole numbers, such as microseconds, and the tables share no
+    other column names than ``keys``. Each interval is cut into O(log length) aligned blocks of
+    ``unit`` times a power of two, and each point looks up the blocks around it, one per size
+    in use. So both sides meet in an equality join, whatever the lengths of the intervals, and
+    neither is broadcast unless Spark finds it small.
+    """
+    first, end = F.floor(F.col(low) / F.lit(unit)), F.floor((F.col(high) - 1) / F.lit(unit)) + 1
+    blocks = (intervals.filter(F.col(low) < F.col(high))
+              .withColumn("_b", F.explode(_maximal_blocks(first, end, end - first)))
+              .withColumns({"_level": F.col("_b.level"), "_block": F.col("_b.block")}).drop("_b"))
+    sizes = blocks.agg(F.collect_set("_level")).scalar()  # at most one number per power of two
+    probes = (points.withColumn("_level", F.explode(sizes))
+              .withColumn("_block", _shr(F.floor(F.col(at) / F.lit(unit)), F.col("_level"))))
+    return (probes.join(blocks, [*keys, "_level", "_block"])
+            .filter((F.col(low) <= F.col(at)) & (F.col(at) < F.col(high))).drop("_level", "_block"))

@@ -171,7 +171,7 @@ def expired_snapshots(snapshots: DataFrame, as_of: str, retention_days: float) -
                      .select(*SNAP_KEY).distinct())
 
 
-def _tables(h: History) -> dict[str, DataFrame]:
+def tables(h: History) -> dict[str, DataFrame]:
     return {"snapshots": h.snapshots, "stat_values": h.stat_values,
             "system_events": h.system_events, "iostat_detail": h.iostat,
             "sqlstats": h.sqlstats}
@@ -182,7 +182,7 @@ def purge_snapshots(h: History, as_of: str = "2026-03-31 00:00:00",
     """Rows before and after removing expired snapshots, per table (one pass per table)."""
     expired = expired_snapshots(h.snapshots, as_of, retention_days).withColumn("_x", F.lit(1))
     parts = []
-    for name, df in _tables(h).items():
+    for name, df in tables(h).items():
         flagged = df.select(*SNAP_KEY).join(expired, SNAP_KEY, "left")
         parts.append(flagged.agg(F.count("*").alias("rows_before"),
                                  F.count("_x").alias("rows_removed"))
@@ -197,7 +197,7 @@ def rewrite_without_expired(h: History, out_root: str, as_of: str,
                             retention_days: float) -> None:
     """Write every history table to ``out_root`` without its expired rows."""
     expired = expired_snapshots(h.snapshots, as_of, retention_days)
-    for name, df in _tables(h).items():
+    for name, df in tables(h).items():
         (_by_database(df.join(expired, SNAP_KEY, "left_anti"))
            .write.mode("overwrite").partitionBy("dbid").parquet(f"{out_root.rstrip('/')}/{name}"))
 

@@ -22,7 +22,7 @@ _PLAIN = ["vcpu_usage", "db_cpu_rate", "db_cpu_adjacent", "io_throughput", "redo
           "peak_logical_reads", "purge_snapshots", "report_keys", "io_by_filetype",
           "load_history", "fleet_error_digest", "client_inventory", "tablespace_runway",
           "parameter_history", "period_comparison", "billing_coverage_findings",
-          "storage_wait_comparison", "recoverable_ranges"]
+          "storage_wait_comparison", "recoverable_ranges", "purge_snapshot_range"]
 # Statements that read the results of other queries, in the order they are defined as CTEs.
 _BUILT_ON = {"elementary_intervals": ["priced_periods"],
              "assign_attributes": ["priced_periods"],
@@ -31,6 +31,7 @@ _BUILT_ON = {"elementary_intervals": ["priced_periods"],
              "cpu_trend": ["vcpu_usage"],
              "vcpu_summary": ["db_cpu_rate"],
              "io_series": ["io_throughput"],
+             "backup_load_impact": ["vcpu_usage", "io_throughput"],
              "consolidation_profile": ["vcpu_usage", "io_throughput", "redo_rate"],
              "fleet_capacity_report": ["vcpu_usage", "io_throughput", "peak_pga",
                                        "memory_settings"]}
