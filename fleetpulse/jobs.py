@@ -8,11 +8,13 @@ to the values the reports are normally run with and can be overridden.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.plans import (backup_load, billing, cpu, history, io, logs, memory, operations, planning, range_purge,
-                              recovery, reports, sqlstats, waits)
+                              recovery, reports, service_levels, sqlstats, waits)
 from fleetpulse.plans.catalog import Catalog
 from fleetpulse.session import materialize, shared_dir
 from fleetpulse.sources.files import read_metrics_csv
@@ -213,6 +215,16 @@ def sql_plan_regressions(spark, root, factor=2.0):
     return sqlstats.sql_plan_regressions(sqlstats.plan_figures(_h(spark, root)), factor)
 
 
+def response_time_levels(spark, root, periods=None, summaries_path=None):
+    """Statement response times per schema and period. The daily summaries are stored first, and every
+    period is answered from them; by default six weeks and the month of March 2026."""
+    path = summaries_path or shared_dir(spark, "response_times")
+    h = _h(spark, root)
+    service_levels.daily_response_times(h.sqlstats, h.snapshots).write.mode("overwrite").parquet(path)
+    march = [(date(2026, 3, 1), date(2026, 3, 31))]
+    return service_levels.response_time_levels(spark.read.parquet(path), periods or service_levels.weeks("2026-02-23", 6) + march)
+
+
 # Memory, inventory, capacity
 def peak_pga(spark, root):
     return memory.peak_pga(_h(spark, root))
@@ -439,6 +451,10 @@ def fleet_error_digest(spark, root):
     return logs.fleet_error_digest(read_table(spark, root, "collected_lines"))
 
 
+def message_patterns(spark, root):
+    return logs.message_patterns(read_table(spark, root, "collected_lines"))
+
+
 def client_inventory(spark, root):
     return logs.client_inventory(read_table(spark, root, "collected_lines"))
 
@@ -502,6 +518,15 @@ def nfs_total_throughput(spark, root):
 
 
 # Streaming
+def report_intake(spark, root, work_dir=None):
+    """Take in all report files that have arrived, and return the extract: one row per distinct report."""
+    from fleetpulse.sources.tables import table_path
+    from fleetpulse.streaming.report_intake import read_intake, start_report_intake
+    work = work_dir or shared_dir(spark, "report_intake")
+    start_report_intake(spark, table_path(spark, root, "workload_reports"), work).awaitTermination()
+    return read_intake(spark, work)
+
+
 def vcpu_usage_incremental(spark, root, as_of=AS_OF, days=90, work_dir=None):
     """Run the incremental vCPU stream over the snapshot and counter files until all
     available input is processed, then return the result table."""

@@ -52,3 +52,39 @@ def client_inventory(lines: DataFrame) -> DataFrame:
     return per_source.groupBy(*CLIENT).agg(
         F.sum("connections").alias("connections"), F.sum("refused").alias("refused"), F.count("*").alias("listeners"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
+ANY_WORD = "<*>"
+ERROR_CODE = "^[A-Z]{2,}-[0-9]+:?$"
+
+
+def message_patterns(lines: DataFrame, most_words: int = 10) -> DataFrame:
+    """Lines that differ only in names and numbers, as one pattern with count, spread and first occurrence.
+
+    Words with a digit become ``<*>``, error codes excepted. Of lines with the same kind, number
+    of words and first word, a position with more than ``most_words`` different words becomes ``<*>``
+    as well. Equal lines of a source are combined first, so what is sent around grows with the number of
+    different lines. The order of lines doesn't matter; lines without a word are left out.
+    """
+    bare = F.btrim("line", F.lit(" \t"))
+    masked = F.transform(F.split(bare, "[ \t]+"), lambda w: F.when(
+        w.rlike("[0-9]") & ~w.rlike(ERROR_CODE), ANY_WORD).otherwise(w))
+    place = F.struct("collected_at", "run_id", "line_no", "source")
+    texts = (lines.filter(bare != "").select("kind", F.array_join(masked, " ").alias("text"), "source", "collected_at", "run_id", "line_no")
+             .groupBy("kind", "text", "source").agg(F.count("*").alias("n"), F.min(place).alias("first"),
+                                                    F.max("collected_at").alias("last_at"))
+             .withColumn("words", F.split("text", " ")))
+    group = ["kind", "length", "head"]
+    texts = texts.withColumns({"length": F.size("words"), "head": F.col("words")[0]})
+    varied = (texts.select(*group, F.posexplode("words").alias("at", "word")).distinct()
+              .groupBy(*group, "at").agg(F.count("*").alias("different")).filter(F.col("different") > most_words)
+              .groupBy(*group).agg(F.collect_list("at").alias("varied")))
+    pattern = F.array_join(F.transform("words", lambda w, i: F.when(F.array_contains("varied", i), ANY_WORD).otherwise(w)), " ")
+    return (texts.join(varied, group, "left").withColumn("pattern", F.when(F.col("varied").isNull(), F.col("text")).otherwise(pattern))
+            .groupBy("kind", "pattern", "source").agg(F.sum("n").alias("n"), F.min("first").alias("first"),
+                                                      F.max("last_at").alias("last_at"))
+            .groupBy("kind", "pattern").agg(F.sum("n").alias("lines"), F.count("*").alias("sources"),
+                                            F.min("first").alias("first"), F.max("last_at").alias("last_at"))
+            .select("kind", "pattern", "lines", "sources", F.col("first.collected_at").alias("first_at"),
+                    F.col("first.source").alias("first_source"), F.col("first.run_id").alias("first_run_id"),
+                    F.col("first.line_no").alias("first_line_no"), "last_at"))

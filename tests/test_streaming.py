@@ -1,13 +1,16 @@
 """Streaming jobs: incremental vCPU with late rows and restarts; host sample ingestion."""
 
 import os
+from dataclasses import replace
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fleetpulse import jobs
-from fleetpulse.sources.tables import read_table
+from fleetpulse.plans import cpu
+from fleetpulse.sources.tables import History, read_table
+from fleetpulse.streaming import vcpu_incremental
 from fleetpulse.streaming.host_samples import start_ingest
 from fleetpulse.streaming.vcpu_incremental import read_result, start_vcpu_incremental
 
@@ -79,6 +82,34 @@ def test_late_null_counter_removes_the_stale_row(spark, tmp_path):
     assert land_and_run([2], lambda i: None) == []
 
 
+def test_parts_that_arrive_in_any_order(spark, odd, tmp_path, monkeypatch):
+    """Small parts, so that predecessors lie in other parts, some of them without one of the counters."""
+    monkeypatch.setattr(vcpu_incremental, "SNAPS_PER_PART", 3)
+    h = History.load(spark, odd)
+    key = h.snapshots.select(F.min("dbid")).first()[0]
+    tables = {"snaps": h.snapshots.filter(F.col("dbid") == key), "stats": h.stat_values.filter(F.col("dbid") == key)}
+    tables["stats"] = tables["stats"].filter("not (stat_name = 'DB CPU' and snap_id % 7 in (2, 3, 4, 5))")
+    work = str(tmp_path / "work")
+    for turn in (2, 0, 3, 1):
+        for name, df in tables.items():
+            df.filter((F.col("snap_id") / 10).cast("long") % 4 == turn).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        start_vcpu_incremental(spark, str(tmp_path / "snaps"), str(tmp_path / "stats"), h.instances, f"{work}/store",
+                               f"{work}/result", f"{work}/ckpt").awaitTermination()
+    expected = cpu.vcpu_usage(replace(h, snapshots=tables["snaps"], stat_values=tables["stats"]))
+    assert expected.count() > 10
+    assert_same_rows(read_result(spark, f"{work}/result"), _Rows(expected))
+
+
+def test_a_new_snapshot_reads_no_old_parts(spark, tmp_path):
+    rows = [(1, 1, part, batch) for batch, parts in enumerate([range(50), [49]]) for part in parts] + [(2, 1, 7, 0)]
+    spark.createDataFrame(rows, vcpu_incremental.TOUCHED).write.partitionBy("batch").parquet(f"{tmp_path}/touched")
+    held = [("DB CPU", 1, 1, p) for p in range(40)] + [("background cpu time", 1, 1, p) for p in range(49)] + [(None, 1, 1, 48)]
+    spark.createDataFrame(held, vcpu_incremental.HELD).write.parquet(f"{tmp_path}/held")
+    again, before = vcpu_incremental._parts_to_read(spark, str(tmp_path), 1)
+    assert [tuple(r) for r in again.collect()] == [(1, 1, 49)]
+    assert sorted(tuple(r) for r in before.collect()) == [(1, 1, 39), (1, 1, 48)]
+
+
 def test_host_sample_ingest(spark, tmp_path):
     src = tmp_path / "samples"
     src.mkdir()
