@@ -12,9 +12,10 @@ from fleetpulse.llm.store import stored
 # Host and path prefixes with their verdicts; the longest that fits a URL decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 LONGEST = 5
-BUCKETS = 1 << 17
+FREQUENT = 20_000  # n-grams that make up a 20,000th of all text: there can't be more of them
 PRIOR = 2.0
-PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+SLACK = 0.02
+PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)$"
 
 
 def host(url: Column) -> Column:
@@ -42,64 +43,83 @@ def model_text(url: Column) -> Column:
     return F.concat(F.lit("\x02" * LONGEST), F.regexp_replace(bare, "[0-9]", "0"), F.lit("\x03"))
 
 
-def _bucket(text: Column, end: Column, length: int) -> Column:
-    """Bucket of the ``length`` characters up to position ``end``."""
-    return F.pmod(F.xxhash64(F.substring(text, end - (length - 1), F.lit(length))), F.lit(BUCKETS)).cast("int")
+def without_rule(url: Column, rule: Column) -> Column:
+    """``url`` without the part of host and path that ``rule`` matched, which would give its verdict away."""
+    domain, folder = F.substring_index(rule, "/", 1), F.regexp_extract(rule, "/.*$", 0)
+    own_host = F.substring(host(url), F.lit(1), F.greatest(F.length(host(url)) - F.length(domain), F.lit(0)))
+    rest = F.concat(path(url), F.regexp_extract(url, PARTS, 3))
+    return F.concat(own_host, F.lit("/"), F.substring(rest, F.length(folder) + 1, F.length(rest)))
 
 
-def gram_counts(labelled: DataFrame) -> DataFrame:
-    """One row with the arrays ``accepted`` and ``rejected``: how often each bucket of n-grams occurs.
+def grams(text: Column) -> Column:
+    """All runs of ``LONGEST`` characters of a ``model_text``: one for each character after the marks."""
+    return F.transform(F.sequence(F.lit(1), F.length(text) - LONGEST), lambda i: F.substring(text, i + 1, F.lit(LONGEST)))
 
-    ``labelled`` has ``text`` and the boolean ``good``. All rows count. The arrays
-    have ``BUCKETS`` entries whatever the number of URLs.
+
+def gram_values(counts: DataFrame) -> DataFrame:
+    """How far each ``gram`` speaks for acceptance: the log ratio of its last character's chances, as ``value``.
+
+    ``counts`` has one row per distinct n-gram, with how often accepted and rejected examples hold it.
+    Each model is a variable-order Markov chain: the chance of a character after the last ``n``
+    ones is smoothed with that after the last ``n - 1``, weighted as ``PRIOR`` observations, down to an even
+    chance for all characters. Shorter n-grams are counted from the longest ones, and an n-gram
+    only meets those that differ in one character, so no join has a frequent key.
     """
-    grams = F.flatten(F.transform(F.sequence(F.lit(LONGEST), F.length("text")), lambda i: F.array(
-        F.lit(BUCKETS), *[_bucket(F.col("text"), i, n) for n in range(1, LONGEST + 1)])))
-    counts = labelled.select("good", F.explode(grams).alias("bucket")).groupBy("bucket").agg(
-        F.count_if("good").alias("accepted"), F.count_if(~F.col("good")).alias("rejected"))
-    every = labelled.sparkSession.range(BUCKETS + 1).select(F.col("id").cast("int").alias("bucket"))
-    filled = every.join(counts, "bucket", "left").na.fill(0)
-    ordered = filled.agg(F.array_sort(F.collect_list(F.struct("bucket", "accepted", "rejected"))).alias("all"))
-    return ordered.select(*[F.col(f"all.{c}").cast("array<double>").alias(c) for c in ("accepted", "rejected")])
-
-
-def log_ratio(text: Column, accepted: Column, rejected: Column) -> Column:
-    """Mean log-likelihood difference per character between the accepted and the rejected model.
-
-    Each model is a variable-order Markov chain: the chance of a character after the
-    last ``n`` ones is smoothed with that after the last ``n - 1``, weighted as ``PRIOR`` observations,
-    down to an even chance for all characters.
+    sides = ("accepted", "rejected")
+
+    def counted(first: int, length: int, name: str, suffix: str = "") -> DataFrame:
+        return (counts.groupBy(F.substring("gram", first, length).alias(name))
+                .agg(*[F.sum(side).alias(side + suffix) for side in sides]))
+
+    shorter = None
+    for n in range(1, LONGEST + 1):
+        before = counted(LONGEST - n + 1, n - 1, "context", "_before")
+        found = counted(LONGEST - n + 1, n, "gram").withColumns(
+            {"context": F.substring("gram", 1, n - 1), "rest": F.substring("gram", 2, n)}).join(before, "context")
+        if shorter is not None:
+            found = found.join(shorter, "rest")
+        chance = {side: (F.col(side) + PRIOR * (F.lit(1 / 64) if shorter is None else F.col(f"{side}_less")))
+                  / (F.col(f"{side}_before") + PRIOR) for side in sides}
+        found = found.select("gram", *[c.alias(side) for side, c in chance.items()])
+        shorter = found.select(F.col("gram").alias("rest"), *[F.col(side).alias(f"{side}_less") for side in sides])
+    return found.select("gram", (F.log("accepted") - F.log("rejected")).alias("value"))
+
+
+def mean_values(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per ``serial`` of ``texts``, the mean ``value`` of its n-grams as ``score``.
+
+    The few frequent n-grams are looked up in each task, so that no task gets all their rows, and
+    only the others travel to their values.
     """
-    def chance(counts: Column, i: Column) -> Column:
-        before = F.element_at(counts, BUCKETS + 1)
-        lower = F.lit(1 / 64)
-        for n in range(1, LONGEST + 1):
-            seen = F.element_at(counts, _bucket(text, i, n) + 1)
-            lower = (seen + PRIOR * lower) / (before + PRIOR)
-            before = F.element_at(counts, _bucket(text, i - 1, n) + 1)
-        return lower
-
-    steps = F.sequence(F.lit(LONGEST + 1), F.length(text))
-    total = F.aggregate(steps, F.lit(0.0), lambda so_far, i: so_far + F.log(chance(accepted, i))
-                        - F.log(chance(rejected, i)))
-    return total / (F.length(text) - LONGEST)
+    total = counts.agg(F.sum("n")).scalar()
+    values = stored(gram_values(counts).join(counts.select("gram", (F.col("n") * FREQUENT > total).alias("frequent")), "gram"),
+                    "url_values")
+    frequent = F.broadcast(values.filter("frequent").select("gram", "value"))  # fewer than FREQUENT rows
+    held = texts.select("serial", F.explode(grams(F.col("text"))).alias("gram"))
+    rare = held.join(frequent, "gram", "left_anti").join(values.filter("not frequent").select("gram", "value"), "gram")
+    return held.join(frequent, "gram").unionByName(rare).groupBy("serial").agg(F.avg("value").alias("score"))
 
 
 def best_cut(scored: DataFrame) -> DataFrame:
-    """One row with the ``cut`` between scores that best tells ``good`` rows from others.
+    """One row with the ``cut`` between scores that tells ``good`` rows from others.
 
-    Maximises the sum of both classes' shares on their side, from counts per hundredth of score.
+    From counts per hundredth of score, the sum of both classes' shares on their side. Of all cuts
+    within ``SLACK`` of the best sum, the one nearest to 0 is taken: where the examples leave room between
+    the classes, this is where the models themselves are undecided. Null without rows of both classes.
     """
     bins = scored.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    below, everything = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    upto, everything = Window.orderBy("bin"), Window.partitionBy()
 
     def share(c: str, w) -> Column:
         return F.coalesce(F.sum(c).over(w), F.lit(0)) / F.greatest(F.sum(c).over(everything), F.lit(1))
 
-    gain = share("bad", below) - share("good", below)
-    return (bins.withColumn("gain", gain)
-            .agg((F.max_by("bin", F.struct("gain", -F.abs("bin"))) / 100).alias("cut")))
+    gains = bins.withColumn("gain", share("bad", upto) - share("good", upto)).withColumns(
+        {"from": F.col("bin") + 1, "to": F.coalesce(F.lead("bin").over(upto), F.col("bin") + 1)})
+    near = F.greatest(F.least(F.lit(0).cast("long"), F.col("to")), F.col("from"))  # any cut between two bins is as good
+    fit = (gains.withColumns({c: F.max(c).over(everything) for c in ("good", "bad")} | {"best": F.max("gain").over(everything)})
+           .filter((F.col("gain") >= F.col("best") - SLACK) & (F.col("good") > 0) & (F.col("bad") > 0)))
+    return fit.agg((F.min_by(near, F.abs(near)) / 100).alias("cut"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
@@ -107,23 +127,29 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
 
     Where a rule fits, it decides. Its verdicts also are the examples from which the two
     character models learn, four fifths of them for the counts and one fifth (by a hash of
-    the URL) for the cut; the models judge all other URLs. Returns ``page_id, host, path,
-    rule, verdict, score``, one row per row. A null URL, or one without ``://``, has an
+    the URL) for the cut, which is fitted to what the rule did not match. The models judge all
+    other URLs; their counts keep one row per n-gram and grow with the table. Returns ``page_id,
+    host, path, rule, verdict, score``, one row per row. A null URL, or one without ``://``, has an
     empty host and path and is judged by the models; without examples of both kinds
     everything that no rule blocks is allowed. Only DataFrame functions are used.
     """
     rules = RULES if rules is None else rules
-    parts = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
-                         model_text(F.col("url")).alias("text"))
-    ruled = (parts.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
-             .withColumn("ruling", F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None)))
-             .withColumn("good", F.col("ruling") == "allow")
-             .withColumn("for_cut", F.pmod(F.xxhash64("text", F.lit("cut")), F.lit(5)) == 0))
-    counts = stored(gram_counts(ruled.filter("good is not null and not for_cut")), "url_counts")
-    scored = stored(
-        ruled.withColumns({c: counts.select(c).scalar() for c in ("accepted", "rejected")})
-        .withColumn("score", log_ratio(F.col("text"), F.col("accepted"), F.col("rejected")))
-        .drop("accepted", "rejected", "text"), "url_scores")
-    cut = best_cut(scored.filter("good is not null and for_cut")).scalar()
+    parts = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    ruled = stored(parts.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
+                   .withColumn("ruling", F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None)))
+                   .withColumn("good", F.col("ruling") == "allow")
+                   .withColumn("for_cut", F.pmod(F.xxhash64("url", F.lit("cut")), F.lit(5)) == 0)
+                   .withColumn("serial", F.monotonically_increasing_id() * 2), "urls")
+    cases = ruled.filter("good is not null and for_cut").select(  # odd serials: what is left of a URL without its rule
+        F.col("serial") + 1, "good", "for_cut", model_text(without_rule(F.col("url"), F.col("rule")))).toDF(
+        "serial", "good", "for_cut", "text")
+    texts = ruled.select("serial", "good", "for_cut", model_text(F.col("url")).alias("text")).unionByName(cases)
+    example = F.col("good").isNotNull() & ~F.col("for_cut")
+    counts = stored(texts.select("good", example.alias("example"), F.explode(grams(F.col("text"))).alias("gram"))
+                    .groupBy("gram").agg(F.count("*").alias("n"), F.count_if(F.expr("example and good")).alias("accepted"),
+                                         F.count_if(F.expr("example and not good")).alias("rejected")), "url_grams")
+    scores = stored(mean_values(texts, counts), "url_scores")
+    cut = best_cut(cases.select("serial", "good").join(scores, "serial")).scalar()
     judged = F.when(F.col("score") < cut, "block").otherwise("allow")
-    return scored.select("page_id", "host", "path", "rule", F.coalesce("ruling", judged).alias("verdict"), "score")
+    return ruled.join(scores, "serial", "left").select(
+        "page_id", "host", "path", "rule", F.coalesce("ruling", judged).alias("verdict"), "score")
