@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.plans import (backup_load, billing, cpu, history, io, logs, memory, operations, planning, range_purge,
-                              recovery, reports, service_levels, sqlstats, waits)
+from fleetpulse.plans import (backup_load, billing, cpu, forecast, history, io, logs, memory, operations, peaks, planning,
+                              range_purge, recovery, reports, service_levels, sqlstats, waits)
 from fleetpulse.plans.catalog import Catalog
 from fleetpulse.session import materialize, shared_dir
 from fleetpulse.sources.files import read_metrics_csv
@@ -90,6 +90,17 @@ def vcpu_daily_peak(spark, root, as_of=AS_OF, days=90):
     return cpu.vcpu_daily_peak(cpu.vcpu_usage(h, as_of, days), h)
 
 
+def cpu_forecast(spark, root, cut="2026-03-29 00:00:00", days=7):
+    return forecast.cpu_forecast(cpu.vcpu_usage(_h(spark, root)), cut, days)
+
+
+def peak_causes(spark, root, k=5, as_of=AS_OF):
+    """The heaviest statement, wait event and I/O function in each instance's busiest snapshots."""
+    h = _h(spark, root)
+    found = materialize(peaks.busiest_snapshots(cpu.vcpu_usage(h, as_of), k), "peaks")
+    return peaks.peak_causes(found, h.sqlstats, waits.event_deltas(h, as_of), io.io_by_function(h, as_of))
+
+
 def vcpu_summary(spark, root):
     return cpu.vcpu_summary(cpu.db_cpu_rate(_h(spark, root)))
 
@@ -314,9 +325,18 @@ def load_history(spark, root, repo_root=None, exports_root=None):
 
 
 # Reports
-def report_summary(spark, root, extract_path=None):
-    """One row per report; also written as a pipe-delimited extract."""
-    rows = materialize(reports.report_summary(_reports(spark, root)), "report_summary")
+def _report_files(spark, root, folder):
+    """The report files of ``folder``; without it, the stored reports are written out as files first."""
+    if folder:
+        return reports.read_reports(spark, folder)
+    folder = shared_dir(spark, "reports")
+    reports.write_reports(_reports(spark, root), folder)
+    return reports.read_labelled_reports(spark, folder)
+
+
+def report_summary(spark, root, extract_path=None, folder=None):
+    """One row per report file; also written as a pipe-delimited extract."""
+    rows = materialize(reports.report_summary(_report_files(spark, root, folder)), "report_summary")
     write_delimited(rows, extract_path or shared_dir(spark, "report_extract"))
     return rows
 
@@ -324,8 +344,8 @@ def report_summary(spark, root, extract_path=None):
 def load_reports(spark, root, folder=None, extract_path=None, quarantine_path=None):
     """Hold every report against the snapshot history. Those that agree go to a pipe-delimited
     extract; copies and all others to a quarantine table, with the reason. ``folder`` names a
-    folder of report files; without it, the stored reports are taken."""
-    pages = reports.read_reports(spark, folder) if folder else _reports(spark, root)
+    folder of report files; without it, the stored reports are written out as files first."""
+    pages = _report_files(spark, root, folder)
     checked = materialize(reports.checked_reports(pages, read_table(spark, root, "snapshots")), "checked_reports")
     fit = (F.col("status") == "match") & F.col("copy_of").isNull()
     loaded = reports.report_summary(pages.join(checked.filter(fit), "path", "left_semi"))
@@ -425,7 +445,7 @@ def parameter_history(spark, root, exports_root=None):
     """Settings over time, gathered from one extract per database; see :func:`load_history`."""
     exports = exports_root or shared_dir(spark, "exports")
     if exports_root is None:
-        history.write_exports(_h(spark, root), exports)
+        history.write_exports(_h(spark, root), exports, stat_class="parameter")
     return planning.parameter_history(*[read_labelled(spark, exports, t) for t in ("stat_values", "snapshots")])
 
 

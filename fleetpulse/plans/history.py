@@ -246,11 +246,14 @@ def _by_database(df: DataFrame) -> DataFrame:
 EXPORTED = ("snapshots", "stat_values")
 
 
-def write_exports(h: History, exports_root: str) -> None:
-    """Write one history export per database below ``exports_root``, labelled by its origin."""
-    for name, df in (("snapshots", h.snapshots), ("stat_values", h.stat_values)):
+def write_exports(h: History, exports_root: str, stat_class: str | None = None) -> None:
+    """Write one history export per database below ``exports_root``, labelled by its origin.
+
+    With ``stat_class``, only the values of that class are exported, and the label alone names the database."""
+    stats = h.stat_values if stat_class is None else h.stat_values.filter(F.col("stat_class") == stat_class)
+    for name, df in (("snapshots", h.snapshots), ("stat_values", stats)):
         (with_bucket(df).withColumn("origin", F.col("dbid").cast("string"))
-         .repartition("origin", "_bucket").drop("_bucket")
+         .repartition("origin", "_bucket").drop("_bucket", *(["dbid"] if stat_class else []))
          .write.partitionBy("origin").parquet(f"{exports_root.rstrip('/')}/{name}"))
 
 

@@ -199,6 +199,14 @@ def retention_counts(plan: DataFrame) -> DataFrame:
     return before.unionByName(after).select("phase", "class", F.col("count").alias("files"))
 
 
+def store_retention_plan(plan: DataFrame, plan_path: str, counts_path: str) -> DataFrame:
+    """Store a ``file_retention_plan`` and beside it the ``retention_counts``; returns the stored plan."""
+    plan.write.mode("overwrite").parquet(plan_path)
+    stored = plan.sparkSession.read.schema(plan.schema).parquet(plan_path)
+    retention_counts(stored).write.mode("overwrite").parquet(counts_path)
+    return stored
+
+
 # Replication and retention of logs and audit
 def standby_events(events: DataFrame) -> DataFrame:
     """Apply events of a logical standby ordered by time, commit and current change number."""

@@ -32,6 +32,7 @@ _BUILT_ON = {"elementary_intervals": ["priced_periods"],
              "vcpu_summary": ["db_cpu_rate"],
              "io_series": ["io_throughput"],
              "backup_load_impact": ["vcpu_usage", "io_throughput"],
+             "peak_causes": ["vcpu_usage", "io_by_function"],
              "consolidation_profile": ["vcpu_usage", "io_throughput", "redo_rate"],
              "fleet_capacity_report": ["vcpu_usage", "io_throughput", "peak_pga",
                                        "memory_settings"]}

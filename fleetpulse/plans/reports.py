@@ -49,6 +49,20 @@ def read_reports(spark: SparkSession, folder: str, suffix: str = ".html",
             .filter(F.col("path").endswith(suffix)))
 
 
+def write_reports(reports: DataFrame, folder: str) -> None:
+    """Write each report (``path, html``) to a file of its own, in a subfolder labelled with its path."""
+    (reports.select("path", F.col("html").alias("value")).repartition("path")
+     .write.partitionBy("path").text(folder))
+
+
+def read_labelled_reports(spark: SparkSession, folder: str, suffix: str = ".html") -> DataFrame:
+    """One row per report file that ``write_reports`` left under ``folder``, each read whole: (path, html).
+
+    Files whose path does not end in ``suffix`` are not opened."""
+    return (spark.read.schema("value string, path string").text(folder, wholetext=True)
+            .filter(F.col("path").endswith(suffix)).select("path", F.col("value").alias("html")))
+
+
 def html_reports(reports: DataFrame) -> DataFrame:
     """Rows whose path ends in '.html' (case-sensitive)."""
     return reports.filter(F.col("path").endswith(".html")).select("path", "html")

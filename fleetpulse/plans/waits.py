@@ -36,6 +36,14 @@ def wait_event_deltas(h: History, event_name: str = "direct path read",
                     elapsed_seconds("begin_interval_time", "end_interval_time").alias("elapsed_s"))
 
 
+def event_deltas(h: History, as_of: str = "2026-03-31 00:00:00", days: float = 90) -> DataFrame:
+    """Change in time waited per snapshot for every event that isn't idle: ``event_name, delta_time_waited_micro``."""
+    snaps = kept_snapshots(h.snapshots, since=days_before(as_of, days))
+    busy = h.system_events.filter(F.col("wait_class") != "Idle").select(*SNAP_KEY, "event_id", "event_name", *WAIT_COUNTERS)
+    d = long_deltas(_event_rows(h, snaps, busy), WAIT_COUNTERS, extra_keys=["event_id"])
+    return d.select(*SNAP_KEY, "event_name", "delta_time_waited_micro")
+
+
 def wait_class_breakdown(h: History) -> DataFrame:
     """Per instance, day and wait class: waits and seconds waited (non-idle, clean snapshots)."""
     snaps = kept_snapshots(h.snapshots, clean=True)
