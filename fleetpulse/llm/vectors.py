@@ -18,6 +18,7 @@ from fleetpulse.llm.store import stored
 CELL_ROWS = 2048
 BUCKET_ROWS = 16
 MISSED = 0.002
+PLANES = 4
 # Standard deviations of the estimate that a pair may lie below the threshold and still be recomputed.
 CONFIDENCE = 4.0
 
@@ -54,21 +55,57 @@ def bucket_keys(units: np.ndarray, bits: int, tables: int) -> np.ndarray:
     return signs.reshape(len(units), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
 
 
-def near_pairs(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs ``i < j`` with cosine similarity of at least ``cosine``.
+def binary_codes(units: np.ndarray) -> np.ndarray:
+    """What is stored of each vector for estimates: one row of bytes, about a sixth of a float vector.
 
-    A rotated vector's signs are its code, and the code's inner product with the vector is
-    its stored correction factor. Code times other vector, over the factor, estimates the
-    cosine without bias; its error shrinks with the dimension and is known. Only pairs that the
-    bound can't rule out are recomputed, in double precision.
+    After a random rotation these are its signs, its coordinates in ``PLANES`` bits each, one bit
+    plane after the other, and as numbers: the inner product of signs and vector (the correction
+    factor), and the step and the start of the coordinates' scale.
     """
     dims = units.shape[1]
     turned = units @ rotations(dims, dims)[:, :dims]
-    codes = np.where(turned > 0, 1.0, -1.0) / math.sqrt(dims)
-    factor = (codes * turned).sum(axis=1)
-    error = CONFIDENCE * np.sqrt(np.maximum(0, 1 - factor ** 2) / max(1, dims - 1)) / factor
-    estimate = codes @ turned.T / factor[:, None]
-    i, j = np.nonzero(np.triu(estimate >= cosine - error[:, None], 1))
+    factor = np.abs(turned).sum(axis=1) / math.sqrt(dims)
+    start = turned.min(axis=1)
+    step = np.maximum((turned.max(axis=1) - start) / (2 ** PLANES - 1), 1e-12)
+    steps = np.round((turned - start[:, None]) / step[:, None]).astype(np.uint8)
+    planes = [turned > 0, *((steps >> n) & 1 for n in range(PLANES))]
+    numbers = np.stack([factor, step, start], axis=1).astype("<f4").view(np.uint8)
+    return np.concatenate([*(_whole_words(np.packbits(p, axis=1)) for p in planes), numbers], axis=1)
+
+
+def _whole_words(packed: np.ndarray) -> np.ndarray:
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))
+
+
+def open_pairs(codes: np.ndarray, dims: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``i < j`` that their ``binary_codes`` can't rule out to have a cosine similarity of at least ``cosine``.
+
+    The signs of one vector times the coordinates of the other, counted bit plane by bit plane, over the
+    correction factor, estimate the cosine without bias. For pairs as close as ``cosine`` the estimate's
+    standard deviation is known; a pair stays open within ``CONFIDENCE`` of them.
+    """
+    factor, step, start = np.ascontiguousarray(codes[:, -12:]).view("<f4").astype(np.float64).T
+    words = np.ascontiguousarray(codes[:, :-12]).view(np.uint64).reshape(len(codes), PLANES + 1, -1)
+    signs, planes = words[:, 0], words[:, 1:]
+    scale = 2.0 ** np.arange(PLANES)
+    every = np.bitwise_count(planes).sum(axis=2) @ scale
+    balance = 2.0 * np.bitwise_count(signs).sum(axis=1) - dims
+    spread = (1 - np.minimum(factor, 1) ** 2) / max(1, dims - 1) * (1 - cosine ** 2)
+    found = []
+    for at in range(0, len(codes), 256):
+        some = signs[at:at + 256]
+        both = sum(scale[n] * sum(np.bitwise_count(some[:, None, w] & planes[None, :, n, w]).astype(np.float64)
+                                  for w in range(words.shape[2])) for n in range(PLANES))
+        product = (step * (2 * both - every) + start * balance[at:at + 256, None]) / math.sqrt(dims)
+        error = CONFIDENCE * np.sqrt(spread[at:at + 256, None] + step ** 2 / 12) + 1e-6
+        i, j = np.nonzero(product + error >= cosine * factor[at:at + 256, None])
+        found.append((i[i + at < j] + at, j[i + at < j]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def near_pairs(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``i < j`` with cosine similarity of at least ``cosine``: open ones are recomputed in double precision."""
+    i, j = open_pairs(binary_codes(units), units.shape[1], cosine)
     exact = np.concatenate([np.einsum("nd,nd->n", units[i[at:at + 65536]], units[j[at:at + 65536]])
                             for at in range(0, len(i), 65536)] or [np.zeros(0)])
     close = exact >= cosine
@@ -78,6 +115,9 @@ def near_pairs(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray
 def vector_links(rows: DataFrame, cosine: float) -> DataFrame:
     """Search distinct vectors (``node, vector, copies``) for links.
 
+    Only the vectors' codes travel under all keys; the cells then fetch the vectors of those rows that
+    have an open pair there.
+
     Returns rows ``node, links, parent``: link counts of a node (copies counted) in one cell, and a
     smaller node that it is connected to there, if any. A pair is counted only under the
     first key that both vectors share, so sums over cells are exact for all pairs found.
@@ -91,20 +131,37 @@ def vector_links(rows: DataFrame, cosine: float) -> DataFrame:
                 for at in range(0, of_size.num_rows, 1024):
                     part = of_size.slice(at, 1024)
                     keys = bucket_keys(_units(part.column(1), dims), bits, tables)
-                    again = part.take(pa.array(np.repeat(np.arange(part.num_rows), tables)))
+                    codes = pa.array([c.tobytes() for c in binary_codes(_units(part.column(1), dims))], pa.binary())
+                    again = pa.array(np.repeat(np.arange(part.num_rows), tables))
                     yield pa.record_batch({
                         "dims": pa.array(np.full(len(again), dims, np.int32)),
                         "number": pa.array(np.tile(np.arange(tables, dtype=np.int32), part.num_rows)),
-                        "pattern": pa.array(keys.ravel()),
-                        **{n: again.column(n) for n in ("node", "vector", "copies")}})
+                        "pattern": pa.array(keys.ravel()), "node": part.column(0).take(again), "code": codes.take(again)})
 
-    kind = rows.schema["vector"].dataType.simpleString()
-    keyed = rows.select("node", "vector", "copies").mapInArrow(
-        spread, f"dims int, number int, pattern long, node long, vector {kind}, copies long")
-    cells = pair_cells(keyed, ["dims", "number", "pattern"], F.col("node"), CELL_ROWS, ["node"])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, cell):
+            codes, part, low, high, dims = (table.column(n) for n in ("code", "part", "low", "high", "dims"))
+            part, crossed = part.to_numpy(), low.to_numpy() != high.to_numpy()
+            held = np.zeros(len(part), bool)
+            for begin, end in zip(starts, starts[1:]):
+                if end - begin > 1:
+                    some = np.frombuffer(b"".join(codes.slice(begin, end - begin).to_pylist()), np.uint8)
+                    i, j = open_pairs(some.reshape(end - begin, -1), dims[int(begin)].as_py(), cosine)
+                    if crossed[begin]:
+                        across = part[begin + i] != part[begin + j]
+                        i, j = i[across], j[across]
+                    held[begin + i] = held[begin + j] = True
+            yield from table.select([*cell, "part", "node"]).filter(pa.array(held)).to_batches()
+
+    cell = ["dims", "number", "pattern", "low", "high"]
+    keyed = rows.select("node", "vector").mapInArrow(spread, "dims int, number int, pattern long, node long, code binary")
+    cells = (pair_cells(keyed, cell[:3], F.col("node"), CELL_ROWS, ["node"])
+             .mapInArrow(compare, "dims int, number int, pattern long, low int, high int, part int, node long")
+             .join(rows.select("node", "vector", "copies"), "node")
+             .repartition(*cell).sortWithinPartitions(*cell, "node"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["dims", "number", "pattern", "low", "high"]):
+        for table, starts in whole_groups(batches, cell):
             node, copies, part, dims, number, low, high = (
                 table.column(n).to_numpy() for n in ("node", "copies", "part", "dims", "number", "low", "high"))
             found = []

@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from fleetpulse.llm.vectors import near_duplicate_vectors, near_pairs
+from fleetpulse.llm.vectors import binary_codes, near_duplicate_vectors, near_pairs, open_pairs
 
 
 def plain(vectors, cosine):
@@ -37,6 +38,19 @@ def test_near_pairs_are_exact():
     assert len(i) <= len(a) and len(missed) < 0.01 * len(a)
 
 
+@pytest.mark.parametrize("dims", [3, 32, 64, 100])
+def test_codes_rule_out_only_distant_pairs(dims):
+    rng = np.random.default_rng(dims)
+    units = np.repeat(rng.standard_normal((60, dims)), 5, axis=0) + 0.15 * rng.standard_normal((300, dims))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    near = np.triu(units @ units.T >= 0.95, 1)
+    is_open = np.zeros_like(near)
+    is_open[open_pairs(binary_codes(units), dims, 0.95)] = True
+    assert (near & ~is_open).sum() <= 0.005 * near.sum()
+    if dims >= 32:
+        assert is_open.sum() <= near.sum() + 1000 and binary_codes(units).shape[1] < 2 * dims
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [], [1.0, 0.0, 0.0]]
     rows = [(i, v) for i, v in enumerate(odd)] + [(20, [1.0, 2.0]), (21, [2.0, 4.0]), (22, [1.0, 2.0]), (None, [1.0, 2.0])]
