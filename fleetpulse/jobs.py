@@ -8,6 +8,7 @@ to the values the reports are normally run with and can be overridden.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -255,6 +256,7 @@ def version_inventory(spark, root):
 
 def fleet_capacity_report(spark, root, as_of=AS_OF):
     h = _h(spark, root)
+    h = replace(h, stat_values=materialize(memory.capacity_counters(h.stat_values), "capacity-counters"))
     return memory.fleet_capacity_report(cpu.vcpu_usage(h, as_of, 90), io.io_throughput(h, as_of, 30),
                                         memory.peak_pga(h), memory.memory_settings(h))
 
@@ -284,12 +286,9 @@ def counter_resets(spark, root):
     return history.counter_resets(_h(spark, root))
 
 
-def history_quality_check(spark, root, quarantine_path=None, clean_path=None):
-    """Count issues per database; also write the rows with an issue and the clean table."""
-    h = _h(spark, root)
-    history.write_quality_split(history.classify_counter_rows(h), quarantine_path or shared_dir(spark, "quarantine"),
-                                clean_path or shared_dir(spark, "clean_stat_values"))
-    return history.history_quality_check(h)
+def history_quality_check(spark, root, folder=None):
+    """Count issues per database; also write the rows with an issue and the clean table to a new ``folder``."""
+    return history.write_quality_split(history.classify_counter_rows(_h(spark, root)), folder or shared_dir(spark, "quality"))
 
 
 def purge_snapshots(spark, root, as_of=AS_OF, retention_days=8, out_root=None):

@@ -155,14 +155,18 @@ def history_quality_check(h: History) -> DataFrame:
                   .agg(F.sum("_n").alias("rows")))
 
 
-def write_quality_split(classified: DataFrame, quarantine_path: str, clean_path: str) -> None:
-    """Write rows with an issue (and the issue) to quarantine, and 'ok' rows as the clean table."""
-    classified = classified.persist()
-    (classified.filter(F.col("issue") != "ok")
-     .write.mode("overwrite").partitionBy("issue").parquet(quarantine_path))
-    (classified.filter(F.col("issue") == "ok").drop("issue")
-     .write.mode("overwrite").partitionBy("dbid").parquet(clean_path))
-    classified.unpersist()
+def write_quality_split(classified: DataFrame, folder: str) -> DataFrame:
+    """Write classified rows to a new ``folder`` in one pass, and count each issue per database from it.
+
+    ``folder/table=quarantine`` holds the rows with an issue, with that issue, and
+    ``folder/table=clean/issue=ok`` the clean table; both are partitioned by database. The counts read no column
+    of the written rows, as issue and database are folder names.
+    """
+    kind = F.when(F.col("issue") == "ok", "clean").otherwise("quarantine")
+    rows = classified.withColumn("table", kind)
+    rows.write.partitionBy("table", "issue", "dbid").parquet(folder)
+    return (classified.sparkSession.read.schema(rows.schema).parquet(folder)
+            .groupBy("dbid", "issue").agg(F.count("*").alias("rows")))
 
 
 def expired_snapshots(snapshots: DataFrame, as_of: str, retention_days: float) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numeric import round_ratio
+from fleetpulse.plans.cpu import BG_CPU, DB_CPU
+from fleetpulse.plans.io import READ_BYTES, WRITE_BYTES
 from fleetpulse.plans.labels import incarnations, latest_incarnation
 from fleetpulse.sources.tables import INCARNATION, SERIES, SNAP_KEY, History
 
 MIB = 1_048_576
+PGA_PEAK = "maximum PGA allocated"
 SGA_SIZES = ["sga_max_size", "sga_target"]
 PGA_SIZES = ["pga_aggregate_limit", "pga_aggregate_target"]
 MEMORY_PARAMETERS = ["sga_max_size", "sga_target", "pga_aggregate_target",
@@ -20,7 +23,7 @@ def peak_pga(h: History) -> DataFrame:
     """Largest 'maximum PGA allocated' ever seen per instance, in MiB."""
     snaps = h.snapshots.select(*SNAP_KEY).dropDuplicates(SNAP_KEY)
     pga = (h.stat_values.filter((F.col("stat_class") == "pgastat")
-                                & (F.col("stat_name") == "maximum PGA allocated")
+                                & (F.col("stat_name") == PGA_PEAK)
                                 & F.col("value").isNotNull())
            .select(*SNAP_KEY, "value")
            .join(snaps, SNAP_KEY, "left_semi")
@@ -77,6 +80,12 @@ def version_inventory(h: History) -> DataFrame:
             .orderBy("host_name", "instance_name", *SERIES))
 
 
+def capacity_counters(stat_values: DataFrame) -> DataFrame:
+    """The few statistics that the capacity report is made of; stored, they spare its parts a scan of all facts each."""
+    return stat_values.filter(F.col("stat_name").isin(
+        DB_CPU, BG_CPU, READ_BYTES, WRITE_BYTES, PGA_PEAK, *SGA_SIZES, *PGA_SIZES))
+
+
 def fleet_capacity_report(vcpu: DataFrame, throughput: DataFrame, pga: DataFrame,
                           settings: DataFrame) -> DataFrame:
     """Per instance: peak vCPU, peak I/O throughput, peak PGA and memory settings.

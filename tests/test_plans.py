@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fleetpulse import jobs
-from fleetpulse.plans import billing, cpu, reports
+from fleetpulse.plans import billing, cpu, io, memory, reports
 from fleetpulse.sources.tables import Billing, History, read_table
 
 
@@ -73,3 +73,11 @@ def test_report_sections_parse_once(spark, sf001):
 
 def test_reports_never_shuffle(spark, sf001):
     assert "Exchange" not in _plan(reports.report_summary(read_table(spark, sf001, "workload_reports")))
+
+
+def test_capacity_report_scans_the_facts_once(spark, sf001):
+    report = jobs.fleet_capacity_report(spark, sf001)
+    assert not [f for f in report.inputFiles() if "stat_values.parquet" in f]
+    h = History.load(spark, sf001)
+    direct = memory.fleet_capacity_report(cpu.vcpu_usage(h), io.io_throughput(h), memory.peak_pga(h), memory.memory_settings(h))
+    assert sorted(map(str, report.collect())) == sorted(map(str, direct.collect()))

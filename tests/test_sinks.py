@@ -74,8 +74,11 @@ def test_quarantine_writers(spark, sf001, tmp_path):
     from fleetpulse.plans import billing, history
     from fleetpulse.sources.tables import Billing, History
     h = History.load(spark, sf001)
-    q, clean = str(tmp_path / "q"), str(tmp_path / "clean")
-    history.write_quality_split(history.classify_counter_rows(h), q, clean)
+    split = str(tmp_path / "split")
+    q, clean = f"{split}/table=quarantine", f"{split}/table=clean/issue=ok"
+    written = history.write_quality_split(history.classify_counter_rows(h), split)
+    assert sorted(written.collect()) == sorted(history.history_quality_check(h).collect())
+    assert set(spark.read.parquet(clean).columns) == set(h.stat_values.columns)
     counts = {r.issue: r.rows for r in history.history_quality_check(h)
               .groupBy("issue").agg({"rows": "sum"}).withColumnRenamed("sum(rows)", "rows").collect()}
     assert spark.read.parquet(clean).count() == counts.get("ok", 0)
