@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +14,16 @@ POINTS_PER_BLOCK = 4096
 DAY_US = 86_400_000_000
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _bandwidth(near: Column, k: int) -> Column:
     """Distance of the ``k``-th nearest row in ``near`` (``d, n``), or of the farthest if there are fewer."""
     start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("h"))
     return F.aggregate(
-        F.array_sort(F.transform(near, lambda p: F.struct(F.abs(p["x"]).alias("d"), p["n"].alias("n")))), start,
+        F.sort_array(F.transform(near, lambda p: F.struct(F.abs(p["x"]).alias("d"), p["n"].alias("n")))), start,
         lambda s, p: F.when(s["seen"] >= k, s).otherwise(F.struct((s["seen"] + p["n"]).alias("seen"), p["d"].alias("h"))))["h"]
 
 
@@ -27,9 +32,13 @@ def _fitted(near: Column, h: Column) -> Column:
     names = ("w", "wx", "wxx", "wy", "wxy")
     start = F.struct(*[F.lit(0.0).alias(c) for c in names])
 
+    def weighted(p: Column) -> Column:
+        share = p["share"]
+        weight = F.when(share == 0, 1.0).when(F.abs(share) < 1, F.pow(1 - F.pow(F.abs(share), 3.0), 3.0)).otherwise(0.0)
+        return F.struct(share.alias("share"), weight.alias("weight"), p["n"].alias("n"), p["y"].alias("y"))
+
     def add(s: Column, p: Column) -> Column:
-        share = p["x"] / F.greatest(h, F.lit(1))
-        weight = F.when(p["x"] == 0, 1.0).when(F.abs(share) < 1, F.pow(1 - F.pow(F.abs(share), 3.0), 3.0)).otherwise(0.0)
+        share, weight = p["share"], p["weight"]
         w = weight * p["n"]
         return F.struct((s["w"] + w).alias("w"), (s["wx"] + w * share).alias("wx"), (s["wxx"] + w * share * share).alias("wxx"),
                         (s["wy"] + weight * p["y"]).alias("wy"), (s["wxy"] + weight * share * p["y"]).alias("wxy"))
@@ -37,7 +46,8 @@ def _fitted(near: Column, h: Column) -> Column:
     def value(s: Column) -> Column:
         spread = s["w"] * s["wxx"] - s["wx"] * s["wx"]
         return F.when(s["wxx"] == 0, s["wy"] / s["w"]).otherwise((s["wxx"] * s["wy"] - s["wx"] * s["wxy"]) / spread)
-    return F.aggregate(near, start, add, value)
+    shares = F.transform(near, lambda p: F.struct((p["x"] / F.greatest(h, F.lit(1))).alias("share"), p["n"].alias("n"), p["y"].alias("y")))
+    return F.aggregate(F.transform(shares, weighted), start, add, value)
 
 
 def nearest_neighbour_trend(df: DataFrame, keys: Sequence[str], k: int = 25, time_col: str = "end_interval_time",
@@ -63,7 +73,7 @@ def nearest_neighbour_trend(df: DataFrame, keys: Sequence[str], k: int = 25, tim
     window = Window.partitionBy(*keys, "_block").orderBy("_place").rowsBetween(-halo, halo)
     points = F.collect_list(F.struct(F.col("_t").alias("t"), F.col("_n").alias("n"), F.col("_y").alias("y"))).over(window)
     near = F.transform("_points", lambda p: F.struct((p["t"] - F.col("_t")).alias("x"), p["n"].alias("n"), p["y"].alias("y")))
-    trend = F.transform(F.array(near), lambda points: _fitted(points, _bandwidth(points, k)))[0]
+    trend = _bound(near, lambda points: _bound(_bandwidth(points, k), lambda h: _fitted(points, h)))
     fitted = (placed.withColumn("_block", F.explode(F.filter(copies, lambda b: b.isNotNull())))
               .withColumn("_points", points).filter(F.col("_block") == F.col("_b"))
               .select(*keys, "_t", trend.alias("trend")))

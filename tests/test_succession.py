@@ -57,3 +57,9 @@ def test_three_databases_make_one_series(spark):
     series = spark.createDataFrame(rows, "dbid long, snap_id long, end_interval_time timestamp_ntz, vcpu double")
     got = chained_trend(series, spark.createDataFrame([(1, 2), (2, 3), (9, None)], LINKS), k=3).collect()
     assert len(got) == 16 and {(r.first, r.position, r.vcpu) for r in got} == {(1, 1, 1.0), (1, 2, 2.0), (1, 3, 3.0), (9, 1, 9.0)}
+
+
+def test_the_bandwidth_is_computed_once_per_row(spark):
+    df = spark.range(3).selectExpr("id AS s", "timestamp_ntz'2026-03-01' AS end_interval_time", "1.0D AS vcpu")
+    plan = nearest_neighbour_trend(df, ["s"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") + plan.count("array_sort(") == 1
