@@ -3,9 +3,10 @@
 from datetime import timedelta
 
 from fleetpulse import jobs
+from fleetpulse.operators import counters
 from fleetpulse.plans import planning, recovery
 from fleetpulse.plans.reports import checked_reports
-from fleetpulse.sources.tables import SCHEMAS
+from fleetpulse.sources.tables import SCHEMAS, History
 
 from .builders import T0, frame, hourly_snapshots
 from .test_reports import _report
@@ -60,3 +61,13 @@ def test_report_files_are_loaded_or_set_aside(spark, sf001, tmp_path):
     assert checked.count() == len(stored) and 0 < fit
     assert spark.read.text(extract).filter("value like '%.html%'").count() == fit
     assert spark.read.parquet(aside).count() == len(stored) - fit
+
+
+def test_tasks_of_the_period_comparison_hold_a_bounded_number_of_rows(spark, sf001, monkeypatch):
+    expected = sorted(jobs.period_comparison(spark, sf001).collect())
+    monkeypatch.setattr(counters, "ROWS_PER_TASK", 50)
+    spread = jobs.period_comparison(spark, sf001)
+    h = History.load(spark, sf001)
+    partitions = -(-(h.stat_values.count() + h.system_events.count()) // 50)
+    assert f", {partitions}" in spread._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(spread.collect()) == expected
